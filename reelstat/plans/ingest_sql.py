@@ -1,5 +1,7 @@
 """DuckDB reference SQL for parsing and validating the raw text drops."""
 
+from reelstat.plans.model_sql import score_rating_drops_sql
+
 # Rating lines: clean, split on '::', trim spaces, parse, classify.
 RATING_LINES_CLASSIFIED = r"""
 WITH c AS (
@@ -94,7 +96,10 @@ UNION ALL
 SELECT file, line_no, user_id, movie_id, rating, ts FROM ({INGEST_RATING_LINES_SQL})
 """
 
+SCORE_RATING_DROPS_SQL = score_rating_drops_sql(INGEST_RATING_LINES_SQL)
+
 ORACLES = {
+    "score_rating_drops": SCORE_RATING_DROPS_SQL,
     "ingest_rating_lines": INGEST_RATING_LINES_SQL,
     "quarantine_rating_lines": QUARANTINE_RATING_LINES_SQL,
     "late_rating_lines": LATE_RATING_LINES_SQL,
