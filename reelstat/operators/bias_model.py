@@ -152,6 +152,65 @@ def sweep(train: DataFrame, test: DataFrame, lambdas: list[float] = LAMBDA_GRID,
     return wide.select(*by, F.inline(pairs))
 
 
+def holdout_sweep(train: DataFrame, tests: DataFrame, lambdas: list[float] = LAMBDA_GRID, user: str = "user_id",
+                  item: str = "movie_id", rating: str = "rating", by: str = "rep") -> DataFrame:
+    """RMSE curves (``by``, lambda, rmse) of several hold-outs drawn inside ``train``.
+
+    Draw r trains on ``train`` minus its test rows (the rows of ``tests`` with ``by`` = r,
+    a subset of ``train``). Every training sum of draw r is the full-train sum minus the
+    sum over its test rows, so the training rows are never filtered or re-hashed per draw:
+    they are aggregated per item once, and per user they meet each draw's item biases in a
+    join that feeds a partial aggregate directly.
+    """
+    spark = train.sparkSession
+    lams = [float(x) for x in lambdas]
+    train = train.select(user, item, rating)
+    tests = tests.select(by, user, item, rating)
+    total = train.agg(F.count("*").alias("n"), F.sum(rating).alias("s")).collect()[0]
+    per_draw = tests.groupBy(by).agg(F.count("*").alias("n"), F.sum(rating).alias("s")).collect()
+    draws = sorted(int(r[by]) for r in per_draw)
+    mu_rows = [(int(r[by]), (float(total["s"]) - float(r["s"])) / (int(total["n"]) - int(r["n"]))) for r in per_draw]
+    # One row per draw: a broadcast of proven small size.
+    mus = F.broadcast(spark.createDataFrame(mu_rows, f"{by} int, _mu double"))
+
+    full_items = train.groupBy(item).agg(F.count("*").alias("_nf"), F.sum(rating).alias("_sf"))
+    test_items = tests.groupBy(by, item).agg(F.count("*").alias("_nt"), F.sum(rating).alias("_st"))
+    items = (full_items.withColumn(by, F.explode(F.array(*[F.lit(d) for d in draws])))
+             .join(test_items, [by, item], "left").join(mus, by))
+    n_i = F.col("_nf") - F.coalesce(F.col("_nt"), F.lit(0))
+    d_i = (F.col("_sf") - F.coalesce(F.col("_st"), F.lit(0.0))) - F.col("_mu") * n_i
+    items = items.select(by, item, n_i.alias("n_i"), d_i.alias("d_i"))
+
+    def b_i(j):
+        # A movie whose rows are all test rows of a draw gets weight only through rows
+        # that cancel out; give it 0 so lambda 0 does not divide by zero.
+        return F.when(F.col("n_i") > 0, F.col("d_i") / (F.col("n_i") + F.lit(lams[j]))).otherwise(F.lit(0.0))
+
+    def user_sums(rows: DataFrame, prefix: str) -> DataFrame:
+        aggs = [F.count("*").alias(f"{prefix}n"), F.sum(rating).alias(f"{prefix}s")]
+        aggs += [F.sum(b_i(j)).alias(f"{prefix}b{j}") for j in range(len(lams))]
+        return rows.groupBy(by, user).agg(*aggs)
+
+    full_users = user_sums(train.join(items, item), "_f")
+    test_users = user_sums(tests.join(items, [by, item]), "_t")
+    users = full_users.join(test_users, [by, user], "left").join(mus, by)
+    n_u = F.col("_fn") - F.coalesce(F.col("_tn"), F.lit(0))
+    r_u = (F.col("_fs") - F.coalesce(F.col("_ts"), F.lit(0.0))) - F.col("_mu") * n_u
+    cols = [by, user, n_u.alias("n_u"), r_u.alias("r_u")]
+    cols += [(F.col(f"_fb{j}") - F.coalesce(F.col(f"_tb{j}"), F.lit(0.0))).alias(f"_bi{j}") for j in range(len(lams))]
+    users = users.select(*cols)
+
+    scored = tests.join(items, [by, item]).join(users, [by, user]).join(mus, by)
+    errs = []
+    for j, lam in enumerate(lams):
+        b_u = (F.col("r_u") - F.col(f"_bi{j}")) / (F.col("n_u") + F.lit(lam))
+        err = F.col(rating) - (F.col("_mu") + b_i(j) + b_u)
+        errs.append(F.sqrt(F.avg(err * err)).alias(f"_rmse{j}"))
+    pairs = F.array(*[F.struct(F.lit(lam).alias("lambda"), F.col(f"_rmse{j}").alias("rmse"))
+                      for j, lam in enumerate(lams)])
+    return scored.groupBy(by).agg(*errs).select(by, F.inline(pairs))
+
+
 def argmin_lambda(curve: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Lowest rmse per group, the smallest lambda on ties: best_lambda, rmse."""
     best = F.min_by(F.col("lambda"), F.struct("rmse", "lambda"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import hold_out_hash
@@ -55,52 +55,62 @@ def stratum_sizes(df: DataFrame, breaks: list[float], value: str = "rating") ->
     return {int(r["_stratum"]): int(r["count"]) for r in rows}
 
 
+def _with_prefix(staged: DataFrame, targets: dict[tuple[int, int], str]) -> DataFrame:
+    """Rows of the (rep, stratum) groups in ``targets`` whose hash starts with the group's
+    prefix. A join with a small table instead of an OR of conditions, so each row's hash
+    is computed once (a pushed-down OR would repeat it per condition)."""
+    spark = staged.sparkSession
+    length = len(next(iter(targets.values())))
+    table = spark.createDataFrame([(r, st, p) for (r, st), p in targets.items()],
+                                  "_rep int, _stratum int, _prefix string")
+    # One row per (repeat, stratum): a broadcast of proven small size.
+    joined = staged.join(F.broadcast(table), ["_rep", "_stratum"])
+    if length == 0:
+        return joined.drop("_prefix")
+    return joined.where(F.substring("_h", 1, length) == F.col("_prefix")).drop("_prefix")
+
+
 def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: str):
     """For each (rep, stratum) g, the (hash, key) of its wanted[g]-th smallest row (1-based).
 
     ``staged`` has columns _rep, _stratum, _h (32 hex digits) and ``key``.
     """
+    spark = staged.sparkSession
     result: dict[tuple[int, int], tuple[str, int]] = {}
     state = {g: ("", k) for g, k in wanted.items() if k > 0}
     depth = 0
     while state:
-        part = staged
-        if depth:
-            cond = None
-            for (rep, s), (prefix, _) in state.items():
-                c = ((F.col("_rep") == F.lit(rep)) & (F.col("_stratum") == F.lit(s))
-                     & (F.substring("_h", 1, depth) == F.lit(prefix)))
-                cond = c if cond is None else cond | c
-            part = staged.where(cond)
+        part = _with_prefix(staged, {g: prefix for g, (prefix, _) in state.items()})
         chunk = F.substring("_h", depth + 1, PREFIX_DIGITS)
-        counts: dict[tuple[int, int], list[tuple[str, int]]] = {}
-        for row in part.groupBy("_rep", "_stratum", chunk.alias("_chunk")).count().collect():
-            counts.setdefault((int(row["_rep"]), int(row["_stratum"])), []).append((row["_chunk"], int(row["count"])))
+        counts = part.groupBy("_rep", "_stratum", chunk.alias("_chunk")).agg(F.count("*").alias("_n"))
+        # The running count per group stays in Spark; only the chunk holding the k-th row
+        # of each group (one row per group) reaches the driver.
+        want = spark.createDataFrame([(r, st, k) for (r, st), (_, k) in state.items()],
+                                     "_rep int, _stratum int, _k bigint")
+        order = Window.partitionBy("_rep", "_stratum").orderBy("_chunk")
+        located = (counts.join(F.broadcast(want), ["_rep", "_stratum"])
+                   .withColumn("_cum", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                   .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
+                   .collect())
         direct: dict[tuple[int, int], tuple[str, int]] = {}
         new_state = {}
-        for g, (prefix, k) in state.items():
-            cum = 0
-            for c, n in sorted(counts.get(g, [])):
-                if cum + n >= k:
-                    full = prefix + c
-                    if n <= DIRECT_LIMIT or len(full) >= 32:
-                        direct[g] = (full, k - cum)
-                    else:
-                        new_state[g] = (full, k - cum)
-                    break
-                cum += n
+        for row in located:
+            g = (int(row["_rep"]), int(row["_stratum"]))
+            prefix, k = state[g]
+            full = prefix + row["_chunk"]
+            remaining = k - (int(row["_cum"]) - int(row["_n"]))
+            if int(row["_n"]) <= DIRECT_LIMIT or len(full) >= 32:
+                direct[g] = (full, remaining)
+            else:
+                new_state[g] = (full, remaining)
         if direct:
-            cond = None
-            for (rep, s), (full, _) in direct.items():
-                c = ((F.col("_rep") == F.lit(rep)) & (F.col("_stratum") == F.lit(s))
-                     & (F.substring("_h", 1, len(full)) == F.lit(full)))
-                cond = c if cond is None else cond | c
             found: dict[tuple[int, int], list[tuple[str, int]]] = {}
-            for row in staged.where(cond).select("_rep", "_stratum", "_h", key).collect():
+            rows = _with_prefix(staged, {g: full for g, (full, _) in direct.items()}) \
+                .select("_rep", "_stratum", "_h", key).collect()
+            for row in rows:
                 found.setdefault((int(row["_rep"]), int(row["_stratum"])), []).append((row["_h"], int(row[key])))
             for g, (full, remaining) in direct.items():
-                rows = sorted(r for r in found[g] if r[0].startswith(full))
-                result[g] = rows[remaining - 1]
+                result[g] = sorted(found[g])[remaining - 1]
         state = new_state
         depth += PREFIX_DIGITS
     return result

@@ -158,23 +158,23 @@ class RepeatedHoldouts:
         self.sizes = stratum_sizes(self.train, self.breaks)
         self.flags = holdout_flags(self.train, p=p, seed=seed, reps=self.reps, breaks=self.breaks, sizes=self.sizes)
         self.checked = cold_start_reasons(self.flags, by=["rep"])
+        self._held = None
+
+    def held_rows(self) -> DataFrame:
+        """Held-out rows of every draw with ``in_test``; about one training table in size,
+        checkpointed so the hashes and flags are computed once."""
+        if self._held is None:
+            self._held = checkpointed(self.checked.select(
+                F.col("rep").cast("int").alias("rep"), *MODEL_COLUMNS,
+                (F.col("user_seen") & F.col("item_seen")).alias("in_test")))
+        return self._held
 
     def held(self) -> DataFrame:
-        return self.checked.select(F.col("rep").cast("int").alias("rep"), "row_id",
-                                   (F.col("user_seen") & F.col("item_seen")).alias("in_test"))
-
-    def sets(self) -> tuple[DataFrame, DataFrame]:
-        """(rep train, rep test): rows not held out plus returned rows, and the rest."""
-        keep = F.col("user_seen") & F.col("item_seen")
-        cols = ["rep", *MODEL_COLUMNS]
-        returned = self.checked.where(~keep).select(*cols)
-        rep_train = self.flags.where(~F.col("held_out")).select(*cols).unionByName(returned)
-        rep_test = self.checked.where(keep).select(*cols)
-        return rep_train, rep_test
+        return self.held_rows().select("rep", "row_id", "in_test")
 
     def curves(self) -> DataFrame:
-        rep_train, rep_test = self.sets()
-        return bm.sweep(rep_train, rep_test, by=["rep"]).select(
+        tests = self.held_rows().where(F.col("in_test"))
+        return bm.holdout_sweep(self.train, tests, by="rep").select(
             F.col("rep").cast("int").alias("rep"), "lambda", "rmse")
 
 
