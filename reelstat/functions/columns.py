@@ -75,3 +75,17 @@ def hold_out_hash(seed: int, rep, key) -> Column:
 def elapsed_days(ts, first_ts) -> Column:
     """Fractional days between two epoch-second columns."""
     return (col(ts) - col(first_ts)) / F.lit(float(SECONDS_PER_DAY))
+
+
+def literal_table(spark, rows: list[tuple], schema: str):
+    """A small DataFrame built from literals inside the JVM (no Python workers needed).
+
+    For bounded driver-side tables such as thresholds per stratum or one mean per draw.
+    """
+    from pyspark.sql.types import _parse_datatype_string
+
+    fields = _parse_datatype_string(schema).fields
+    if not rows:
+        return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
+    structs = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(row, fields)]) for row in rows]
+    return spark.range(1).select(F.inline(F.array(*structs)))

@@ -19,6 +19,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelstat.functions.columns import literal_table
+
 # The shrinkage grid 0, 0.25, ..., 10 (41 values).
 LAMBDA_GRID = [i * 0.25 for i in range(41)]
 DEFAULT_LAMBDA = 4.775
@@ -171,7 +173,7 @@ def holdout_sweep(train: DataFrame, tests: DataFrame, lambdas: list[float] = LAM
     draws = sorted(int(r[by]) for r in per_draw)
     mu_rows = [(int(r[by]), (float(total["s"]) - float(r["s"])) / (int(total["n"]) - int(r["n"]))) for r in per_draw]
     # One row per draw: a broadcast of proven small size.
-    mus = F.broadcast(spark.createDataFrame(mu_rows, f"{by} int, _mu double"))
+    mus = F.broadcast(literal_table(spark, mu_rows, f"{by} int, _mu double"))
 
     full_items = train.groupBy(item).agg(F.count("*").alias("_nf"), F.sum(rating).alias("_sf"))
     test_items = tests.groupBy(by, item).agg(F.count("*").alias("_nt"), F.sum(rating).alias("_st"))

@@ -24,10 +24,11 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstat.functions.columns import hold_out_hash
+from reelstat.functions.columns import hold_out_hash, literal_table
 
 PREFIX_DIGITS = 3
 DIRECT_LIMIT = 50000
+HISTOGRAM_LIMIT = 200000
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
@@ -61,8 +62,8 @@ def _with_prefix(staged: DataFrame, targets: dict[tuple[int, int], str]) -> Data
     is computed once (a pushed-down OR would repeat it per condition)."""
     spark = staged.sparkSession
     length = len(next(iter(targets.values())))
-    table = spark.createDataFrame([(r, st, p) for (r, st), p in targets.items()],
-                                  "_rep int, _stratum int, _prefix string")
+    table = literal_table(spark, [(r, st, p) for (r, st), p in targets.items()],
+                          "_rep int, _stratum int, _prefix string")
     # One row per (repeat, stratum): a broadcast of proven small size.
     joined = staged.join(F.broadcast(table), ["_rep", "_stratum"])
     if length == 0:
@@ -70,6 +71,22 @@ def _with_prefix(staged: DataFrame, targets: dict[tuple[int, int], str]) -> Data
     return joined.where(F.substring("_h", 1, length) == F.col("_prefix")).drop("_prefix")
 
 
+def _locate_on_driver(rows, state) -> list[dict]:
+    """The chunk holding each group's k-th row, from a collected (bounded) histogram."""
+    by_group: dict[tuple[int, int], list[tuple[str, int]]] = {}
+    for row in rows:
+        by_group.setdefault((int(row["_rep"]), int(row["_stratum"])), []).append((row["_chunk"], int(row["_n"])))
+    located = []
+    for g, (_, k) in state.items():
+        cum = 0
+        for c, n in sorted(by_group.get(g, [])):
+            cum += n
+            if cum >= k:
+                located.append({"_rep": g[0], "_stratum": g[1], "_chunk": c, "_n": n, "_cum": cum})
+                break
+    return located
+
+
 def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: str):
     """For each (rep, stratum) g, the (hash, key) of its wanted[g]-th smallest row (1-based).
 
@@ -83,15 +100,18 @@ def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: st
         part = _with_prefix(staged, {g: prefix for g, (prefix, _) in state.items()})
         chunk = F.substring("_h", depth + 1, PREFIX_DIGITS)
         counts = part.groupBy("_rep", "_stratum", chunk.alias("_chunk")).agg(F.count("*").alias("_n"))
-        # The running count per group stays in Spark; only the chunk holding the k-th row
-        # of each group (one row per group) reaches the driver.
-        want = spark.createDataFrame([(r, st, k) for (r, st), (_, k) in state.items()],
-                                     "_rep int, _stratum int, _k bigint")
-        order = Window.partitionBy("_rep", "_stratum").orderBy("_chunk")
-        located = (counts.join(F.broadcast(want), ["_rep", "_stratum"])
-                   .withColumn("_cum", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                   .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
-                   .collect())
+        if len(state) * 16 ** PREFIX_DIGITS <= HISTOGRAM_LIMIT:
+            located = _locate_on_driver(counts.collect(), state)
+        else:
+            # The running count per group stays in Spark; only the chunk holding the k-th
+            # row of each group (one row per group) reaches the driver.
+            want = literal_table(spark, [(r, st, k) for (r, st), (_, k) in state.items()],
+                                 "_rep int, _stratum int, _k bigint")
+            order = Window.partitionBy("_rep", "_stratum").orderBy("_chunk")
+            located = (counts.join(F.broadcast(want), ["_rep", "_stratum"])
+                       .withColumn("_cum", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                       .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
+                       .collect())
         direct: dict[tuple[int, int], tuple[str, int]] = {}
         new_state = {}
         for row in located:
@@ -141,8 +161,8 @@ def holdout_flags(df: DataFrame, key: str = "row_id", value: str = "rating", p:
     # Sizes are doubles on purpose: ceil(n * 0.1) must be taken in binary floating point.
     wanted = {(r, s): int(math.ceil(n * float(p))) for r in rep_values for s, n in sizes.items()}
     thresholds = _kth_smallest(staged.select("_rep", "_stratum", "_h", key), wanted, key)
-    table = spark.createDataFrame([(r, s, h, k) for (r, s), (h, k) in thresholds.items()],
-                                  f"_rep int, _stratum int, _th string, _tk bigint")
+    table = literal_table(spark, [(r, s, h, k) for (r, s), (h, k) in thresholds.items()],
+                          "_rep int, _stratum int, _th string, _tk bigint")
     # One row per (repeat, stratum): a broadcast of proven small size.
     joined = staged.join(F.broadcast(table), ["_rep", "_stratum"], "left")
     held = F.coalesce((F.col("_h") < F.col("_th")) | ((F.col("_h") == F.col("_th")) & (F.col(key) <= F.col("_tk"))),
