@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the descriptive analyses, over views named like the tables.
+"""DuckDB expected-result SQL for the descriptive analyses, over views named like the tables.
 
 Used by the tests to check the Spark plans; the SQL states each result in the plainest way
 (windows over whole tables included), which is fine for checking on small data.

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the genre analyses (labels are '|'-separated tokens)."""
+"""DuckDB expected-result SQL for the genre analyses (labels are '|'-separated tokens)."""
 
 RATED_IN_CATALOGUE = """
 SELECT r.row_id, r.user_id, r.movie_id, r.rating, m.genres

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for parsing and validating the raw text drops."""
+"""DuckDB expected-result SQL for parsing and validating the raw text drops."""
 
 from reelstat.plans.model_sql import score_rating_drops_sql
 

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the split and the bias model (window-based, for checking)."""
+"""DuckDB expected-result SQL for the split and the bias model (window-based, for checking)."""
 
 # Rated rows with their stratum under the distinct exact quartiles of the rating.
 STRATA = """

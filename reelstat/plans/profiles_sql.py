@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the column and split profiles."""
+"""DuckDB expected-result SQL for the column and split profiles."""
 
 _PROFILE_COLUMN = """
 SELECT '{c}' AS column_name, '{t}' AS spark_type, count({c}) AS n_non_null, count(*) - count({c}) AS n_null,

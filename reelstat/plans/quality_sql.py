@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the data-quality jobs."""
+"""DuckDB expected-result SQL for the data-quality jobs."""
 
 RATINGS_QUALITY_REPORT_SQL = """
 WITH c AS (
