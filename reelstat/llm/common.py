@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,3 +33,23 @@ def bounded_sample(labelled: DataFrame, bound: int, doc_id: str = "doc_id") -> D
         return labelled
     cut = int(bound / n * 1_000_000)
     return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1_000_000)) < cut)
+
+
+ARROW = {"double": pa.float64(), "int": pa.int32(), "bigint": pa.int64(), "string": pa.string(),
+         "array<int>": pa.list_(pa.int32())}
+
+
+def map_texts(docs: DataFrame, keep: list[str], new: dict[str, str],
+              each: Callable[[list[str | None]], list[list]]) -> DataFrame:
+    """The columns ``keep`` of ``docs`` and new ones that ``each`` computes from a list of whole texts.
+
+    ``new`` maps the names of the new columns to their types. ``each`` sees one Arrow batch at a time.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            got = [pa.array(v, ARROW[t]) for v, t in zip(each(b.column(b.num_columns - 1).to_pylist()), new.values())]
+            yield pa.RecordBatch.from_arrays([*b.columns[:len(keep)], *got], names=[*keep, *new])
+
+    rows = docs.select(*keep, F.col("text").alias("whole text"))
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
+    return rows.mapInArrow(run, ", ".join([*types, *(f"`{n}` {t}" for n, t in new.items())]))
