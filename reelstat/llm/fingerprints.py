@@ -16,30 +16,31 @@ from pyspark.sql import functions as F
 from reelstat.llm.common import read, shuffle_partitions
 from reelstat.session import checkpointed
 
-LANES = 0x100000001  # the lowest bit of both halves of a long
+RUN = 4095  # terms whose votes, with weights up to 16, fit into 16 bits
+FOUR = 0x0001000100010001  # the lowest bit of each quarter of a long
+TWO = 0x0000FFFF0000FFFF  # every other quarter
 
 
-def term_votes(term: str) -> list[Column]:
-    """The sums to aggregate over the terms of a text: 32 pairs of bit votes and the total weight.
+def term_votes() -> list[Column]:
+    """The sums to aggregate over a run of terms: 16 times four bit votes, and the total weight.
 
-    Weights are 1 to 16, so sums hold texts of up to 268 million terms.
+    Reads the columns hashed and weight. Weights are 1 to 16, so whole texts may have 268 million terms.
     """
-    length = F.length(term)
-    weight = F.when(length > 0, F.greatest(F.lit(1), F.least(F.lit(16), length - 2))).otherwise(0).cast("long")
-    hashed = F.xxhash64(term)
-    votes = [F.sum(F.shiftrightunsigned(hashed, i).bitwiseAND(F.lit(LANES)) * weight).alias(f"v{i}") for i in range(32)]
-    return [*votes, F.sum(weight).alias("weight")]
+    votes = [F.expr(f"sum((shiftrightunsigned(hashed, {i}) & {FOUR}L) * weight) as q{i}") for i in range(16)]
+    return [*votes, F.sum("weight").alias("weight")]
+
+
+def run_votes() -> list[Column]:
+    """The sums to aggregate over the runs of a text: 32 times two bit votes, and the total weight."""
+    votes = [F.expr(f"sum(shiftrightunsigned(q{i % 16}, {i // 16 * 16}) & {TWO}L) as v{i}") for i in range(32)]
+    return [*votes, F.sum("weight").alias("weight")]
 
 
 def signed_bits() -> Column:
-    """The fingerprint from the sums of ``term_votes``: a bit is 1 if over half the weight voted so."""
-    bits = F.lit(0).cast("long")
-    for i in range(32):
-        low, high = F.col(f"v{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(F.col(f"v{i}"), 32)
-        bits = bits.bitwiseOR(F.when(2 * low > F.col("weight"), F.lit(1 << i)).otherwise(F.lit(0)).cast("long"))
-        top = (1 << (i + 32)) - (1 << 64 if i == 31 else 0)
-        bits = bits.bitwiseOR(F.when(2 * high > F.col("weight"), F.lit(top)).otherwise(F.lit(0)).cast("long"))
-    return bits
+    """The fingerprint from the sums of ``run_votes``: a bit is 1 if over half the weight voted so."""
+    low = [f"if(2 * (v{i} & 4294967295L) > weight, shiftleft(1L, {i}), 0L)" for i in range(32)]
+    high = [f"if(2 * shiftrightunsigned(v{i}, 32) > weight, shiftleft(1L, {i + 32}), 0L)" for i in range(32)]
+    return F.expr(" | ".join(low + high))
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -51,7 +52,7 @@ def hex_text(fingerprint: Column) -> Column:
     return F.lower(F.lpad(F.hex(fingerprint), 16, "0"))
 
 
-def block_tables(fingerprint: Column, radius: int, blocks: int) -> Column:
+def block_tables(fingerprint: str, radius: int, blocks: int) -> Column:
     """Keys of the permuted tables: for each choice of ``blocks - radius`` blocks, their bits.
 
     Fingerprints within ``radius`` bits differ in at most ``radius`` blocks, so they agree in a table.
@@ -60,8 +61,7 @@ def block_tables(fingerprint: Column, radius: int, blocks: int) -> Column:
     masks = [sum(((1 << (edges[i + 1] - edges[i])) - 1) << edges[i] for i in kept)
              for kept in combinations(range(blocks), blocks - radius)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    return F.array(*[F.struct(F.lit(t).alias("table"), fingerprint.bitwiseAND(F.lit(m)).alias("bits"))
-                     for t, m in enumerate(signed)])
+    return F.expr(f"array({', '.join(f'struct({t} as table, {fingerprint} & {m}L as bits)' for t, m in enumerate(signed))})")
 
 
 def within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
@@ -70,7 +70,7 @@ def within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = 3,
     ``fingerprints`` has the column fingerprint; ``queries`` has query_id and fingerprint. Equal
     fingerprints are searched once. Returns fingerprint and query_id; others have no row.
     """
-    keys = lambda column: F.explode(block_tables(F.col(column), radius, blocks)).alias("key")
+    keys = lambda column: F.explode(block_tables(column, radius, blocks)).alias("key")
     wanted = (queries.where("fingerprint is not null").groupBy(F.col("fingerprint").alias("asked"))
               .agg(F.min("query_id").alias("query_id")))
     wanted = wanted.select("asked", "query_id", keys("asked")).select("asked", "query_id", "key.*")
@@ -96,7 +96,7 @@ def with_next_document(docs: DataFrame, groups: int) -> DataFrame:
                     .alias("cuts")).first()
     bounds = sorted({cuts["first"], *(cuts["cuts"] or [])} - {None}) or [0]
     step = max(1, round(len(bounds) ** 0.5))  # ranges are found in two steps, as in a shallow tree
-    ids = lambda values: F.array(*[F.lit(v).cast("long") for v in values])
+    ids = lambda values: F.from_json(F.lit(str(values)), "array<long>")
     below = lambda values: F.size(F.filter(values, lambda b: b <= F.col("sort_id")))
     page = docs.withColumn("page", below(ids(bounds[::step])) - 1)
     ranged = page.withColumn("range", F.col("page") * step + below(F.slice(ids(bounds), F.col("page") * step + 1, F.lit(step))) - 1)
@@ -127,12 +127,17 @@ def fingerprint_edits(docs: DataFrame, radius: int = 3, query_every: int = 50) -
         "range", "place", "guest", "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
         F.explode(F.array(F.struct(F.lit(0).alias("version"), F.col("text").alias("body")),
                           F.struct(F.lit(1).alias("version"), F.col("edited").alias("body")))).alias("t"))
-    terms = texts.select("range", "place", "guest", "doc_id", "n_chars", "edited_sha256", "t.version",
-                         F.explode(F.split("t.body", "[ \\t-\\r]+")).alias("term"))
-    row = ["range", "place", "guest", "doc_id", "n_chars", "edited_sha256"]
-    prints = terms.groupBy(*row, "version").agg(*term_votes("term")).select(*row, "version", signed_bits().alias("bits"))
+    # only the first term carries what belongs to the document, so the others have short keys
+    about, text = ["guest", "doc_id", "n_chars", "edited_sha256"], ["range", "place", "version"]
+    terms = texts.select("*", "t.version", F.posexplode(F.split("t.body", "[ \\t-\\r]+")).alias("at", "term"))
+    terms = terms.select(*text, F.expr(f"at div {RUN}").alias("run"), F.xxhash64("term").alias("hashed"),
+                         F.expr("if(length(term) > 0, greatest(1, least(16, length(term) - 2)), 0)").cast("long").alias("weight"),
+                         *[F.when(F.col("at") == 0, F.col(c)).alias(c) for c in about])
+    runs = terms.groupBy(*text, "run", *about).agg(*term_votes())
+    prints = runs.groupBy(*text).agg(*run_votes(), *[F.max(c).alias(c) for c in about])
+    prints = prints.select(*text, *about, signed_bits().alias("bits"))
     of = lambda version: F.max(F.when(F.col("version") == version, F.col("bits")))
-    both = prints.groupBy(*row).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
+    both = prints.groupBy("range", "place", *about).agg(of(0).alias("fingerprint"), of(1).alias("edited_fingerprint"))
     order = Window.partitionBy("range").orderBy("place")
     done = checkpointed(both.withColumn("next", F.coalesce(F.lead("fingerprint").over(order), "fingerprint"))
                         .where("not guest"))
