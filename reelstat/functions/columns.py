@@ -36,6 +36,9 @@ def title_year(title) -> Column:
     return F.when((F.length(t) >= 5) & four.rlike("^[0-9]{4}$"), four.cast("int"))
 
 
+DAYS_PER_CYCLE = 146_097  # of the Gregorian calendar
+
+
 def epoch_day(ts) -> Column:
     """Whole UTC days since 1970-01-01 (floor division, so negative stamps work)."""
     return F.floor(col(ts) / SECONDS_PER_DAY)
@@ -47,8 +50,13 @@ def utc_date(ts) -> Column:
 
 
 def utc_year(ts) -> Column:
-    """UTC calendar year of an epoch-seconds column, however far off the value is."""
-    return F.year(utc_date(ts)).cast("int")
+    """UTC calendar year of an epoch-seconds column, however far off the value is.
+
+    The calendar repeats every 146,097 days, or 400 years, so dates far away need no date type.
+    """
+    day = epoch_day(ts)
+    year = F.year(F.date_from_unix_date(F.pmod(day, F.lit(DAYS_PER_CYCLE)).cast("int")))
+    return (year + 400 * F.floor(day / DAYS_PER_CYCLE)).cast("int")
 
 
 def on_rating_grid(rating) -> Column:

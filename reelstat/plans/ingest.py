@@ -82,8 +82,9 @@ def _committed_runs(spark: SparkSession, table_dir: str) -> list[str]:
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(jvm_path):
         return []
-    return sorted(status.getPath().getName() for status in fs.listStatus(jvm_path)
-                  if status.getPath().getName().startswith("run="))
+    names = [status.getPath().getName() for status in fs.listStatus(jvm_path)]
+    return sorted(name for name in names if name.startswith("run=")
+                  and _path_exists(spark, os.path.join(commits, name, "_SUCCESS")))
 
 
 def processed_files(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -110,8 +111,8 @@ def append_rating_drops_job(spark: SparkSession, ratings: DataFrame, lines: Data
 
     Commit protocol: a run writes its rows and quarantine under ``run=<id>`` and only then
     writes the list of its files under ``_commits/run=<id>``. Readers and later runs see
-    committed runs only, so a run that dies part way leaves nothing visible and its files
-    are picked up again; a re-run over the same drops finds every file recorded and adds
+    committed runs only, those whose list of files was written to its end, so a run that dies
+    part way leaves nothing visible and its files are picked up again; a re-run over the same drops finds every file recorded and adds
     nothing. Each (file, line_no) therefore appears exactly once.
     """
     base_dir = os.path.join(table_dir, "base")

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.functions.columns import genre_tokens, utc_year
+from reelstat.functions.columns import genre_tokens, literal_table, utc_year
 from reelstat.operators import bias_model as bm
 from reelstat.operators.split import (cold_start_reasons, holdout_flags, rating_breaks, repair_reason,
                                       split_with_repair, stratum_sizes)
@@ -188,16 +188,16 @@ def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RepeatedHoldouts(_train(model_split(spark, data_dir))).held()
 
 
-def rep_curves(train: DataFrame, out_dir: str | None = None) -> DataFrame:
+def rep_curves(train: DataFrame, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """41-point curves of the ten repeats. With ``out_dir`` the curves are written per
     repeat (``out_dir/rep=<r>``) and a restart computes only the repeats still missing."""
     spark = train.sparkSession
     reps = list(range(1, REPEATS + 1))
     if out_dir is None:
-        return RepeatedHoldouts(train, reps).curves()
+        return RepeatedHoldouts(train, reps, seed).curves()
     missing = [r for r in reps if not _exists(spark, os.path.join(out_dir, f"rep={r}", "_SUCCESS"))]
     if missing:
-        curves = RepeatedHoldouts(train, missing).curves().cache()
+        curves = RepeatedHoldouts(train, missing, seed).curves().cache()
         for r in missing:
             curves.where(F.col("rep") == r).select("lambda", "rmse").coalesce(1) \
                 .write.mode("overwrite").parquet(os.path.join(out_dir, f"rep={r}"))
@@ -210,8 +210,8 @@ def rep_curves(train: DataFrame, out_dir: str | None = None) -> DataFrame:
     return out
 
 
-def tune_frame(train: DataFrame, out_dir: str | None = None) -> DataFrame:
-    curves = rep_curves(train, out_dir)
+def tune_frame(train: DataFrame, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
+    curves = rep_curves(train, out_dir, seed)
     return bm.argmin_lambda(curves, ["rep"]).select("rep", "best_lambda", "rmse")
 
 
@@ -234,8 +234,14 @@ def fit_and_evaluate_job(spark: SparkSession, ratings: DataFrame, out_dir: str,
 
     Writes ``train``, ``validation``, ``tuning/rep=<r>`` (41-point curves), ``tuned``,
     ``model/{mu,item_bias,user_bias}`` and ``evaluation`` under ``out_dir``. Finished steps
-    are reused on restart: the split and each repeat are only recomputed when missing.
+    are reused on restart: the split and each repeat are only recomputed when missing. A folder
+    that was made with another seed is refused.
     """
+    settings = os.path.join(out_dir, "settings")
+    if not _exists(spark, os.path.join(settings, "_SUCCESS")):
+        literal_table(spark, [(seed,)], "seed bigint").write.mode("overwrite").parquet(settings)
+    if (made_with := spark.read.parquet(settings).first()["seed"]) != seed:
+        raise ValueError(f"{out_dir} was made with seed {made_with}, not {seed}")
     train_dir, valid_dir = os.path.join(out_dir, "train"), os.path.join(out_dir, "validation")
     if not (_exists(spark, os.path.join(train_dir, "_SUCCESS")) and _exists(spark, os.path.join(valid_dir, "_SUCCESS"))):
         split = checkpointed(split_rows(ratings, seed))
@@ -247,7 +253,7 @@ def fit_and_evaluate_job(spark: SparkSession, ratings: DataFrame, out_dir: str,
     if unseen:
         raise AssertionError("validation holds a user or movie that train lacks")
 
-    tuned = tune_frame(train, os.path.join(out_dir, "tuning"))
+    tuned = tune_frame(train, os.path.join(out_dir, "tuning"), seed)
     tuned.write.mode("overwrite").parquet(os.path.join(out_dir, "tuned"))
     summary = summarise_tuning(spark.read.parquet(os.path.join(out_dir, "tuned"))).collect()[0]
     lam, tuning_rmse = float(summary["lambda"]), float(summary["tuning_rmse"])

@@ -64,7 +64,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not sc.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_CONF} to a shared folder before running reelstat jobs")
     path = tempfile.mkdtemp(prefix="reelstat-ckpt-")
-    spark.conf.set(CHECKPOINT_CONF, path)
     sc.setCheckpointDir(path)
     return path
 

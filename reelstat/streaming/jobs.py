@@ -29,11 +29,13 @@ SCORED_SCHEMA = ("file string, line_no bigint, user_id bigint, movie_id bigint,
 CATALOG_SCHEMA = "movie_id bigint, title string, genres string, source string, _line_no bigint"
 MAX_TS = 253402300799  # 9999-12-31T23:59:59Z; larger values are not epoch seconds
 LATE_SECONDS = 30 * 86400
+ANY_AGE = "36500d"  # files keep their modification time when copied, so old ones land as well
 PREFIX_CHUNK = 100000  # row ids per chunk of the running-maximum scan
 
 
 def _stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int | None = 1) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+    """The landed files, whatever their age; ``files_per_trigger`` of them in a batch, or all if None."""
+    reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(landing_dir)
@@ -48,13 +50,19 @@ def _run(query_builder, checkpoint_dir: str) -> None:
 
 # -- rating drops ---------------------------------------------------------------------------------
 
-def ingest_rating_drops_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str):
+def ingest_rating_drops_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
+                               files_per_trigger: int | None = 1):
     """Validate landed rating files; valid rows to ``out_dir/ratings``, rejects to
-    ``out_dir/quarantine``. Returns (valid, quarantine) as batch DataFrames."""
-    lines = _stream(spark, landing_dir, RATING_LINES_SCHEMA)
+    ``out_dir/quarantine``. Returns (valid, quarantine) as batch DataFrames.
+
+    A line is known by its file and number, so a drop that lands again adds nothing.
+    """
+    lines = _stream(spark, landing_dir, RATING_LINES_SCHEMA, files_per_trigger)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        classified = classify_rating_lines(batch).cache()
+        for table, schema in (("ratings", VALID_SCHEMA), ("quarantine", QUARANTINE_SCHEMA)):
+            batch = sinks.without_written(batch, os.path.join(out_dir, table), schema, batch_id, ["file", "line_no"])
+        classified = classify_rating_lines(batch.dropDuplicates(["file", "line_no"])).cache()
         sinks.write_batch(valid_rating_rows(classified), os.path.join(out_dir, "ratings"), batch_id)
         sinks.write_batch(quarantined_lines(classified), os.path.join(out_dir, "quarantine"), batch_id)
         classified.unpersist()
@@ -65,17 +73,22 @@ def ingest_rating_drops_stream(spark: SparkSession, landing_dir: str, out_dir: s
 
 
 def score_rating_drops_stream(spark: SparkSession, landing_dir: str, model_dir: str, out_dir: str,
-                              checkpoint_dir: str) -> DataFrame:
-    """Score landed rating lines with the saved model at ``model_dir`` (fitted once)."""
+                              checkpoint_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Score landed rating lines, each once, with the saved model at ``model_dir`` (fitted once)."""
     model = bm.BiasModel.load(spark, model_dir)
-    lines = _stream(spark, landing_dir, RATING_LINES_SCHEMA)
+    lines = _stream(spark, landing_dir, RATING_LINES_SCHEMA, files_per_trigger)
     valid = valid_rating_rows(classify_rating_lines(lines))
     # Stream-static joins: the bias tables are fixed while files land.
     scored = model.transform(valid).select("file", "line_no", "user_id", "movie_id", "rating", "pred",
                                            (F.col("rating") - F.col("pred")).alias("error"))
-    _run(scored.writeStream.foreachBatch(
-        lambda b, i: sinks.write_batch(b, os.path.join(out_dir, "scored"), i)), checkpoint_dir)
-    return sinks.read_appended(spark, os.path.join(out_dir, "scored"), SCORED_SCHEMA)
+    table = os.path.join(out_dir, "scored")
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        fresh = sinks.without_written(batch, table, SCORED_SCHEMA, batch_id, ["file", "line_no"])
+        sinks.write_batch(fresh.dropDuplicates(["file", "line_no"]), table, batch_id)
+
+    _run(scored.writeStream.foreachBatch(each), checkpoint_dir)
+    return sinks.read_appended(spark, table, SCORED_SCHEMA)
 
 
 # -- catalogue updates ----------------------------------------------------------------------------

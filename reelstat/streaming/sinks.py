@@ -50,6 +50,18 @@ def read_appended(spark: SparkSession, table_dir: str, schema: str) -> DataFrame
     return spark.read.schema(schema).parquet(*paths)
 
 
+def without_written(batch: DataFrame, table_dir: str, schema: str, batch_id: int, key: list[str]) -> DataFrame:
+    """The rows of a micro-batch whose key no earlier batch has written.
+
+    Batches from ``batch_id`` on are left out of the comparison, since a replay replaces them.
+    """
+    spark = batch.sparkSession
+    older = [os.path.join(table_dir, f"batch={b}") for b in committed_batches(spark, table_dir) if b < batch_id]
+    if not older:
+        return batch
+    return batch.join(spark.read.schema(schema).parquet(*older).select(*key), key, "left_anti")
+
+
 def read_latest(spark: SparkSession, table_dir: str, schema: str) -> DataFrame:
     """The newest committed snapshot of a versioned table."""
     batches = committed_batches(spark, table_dir)
