@@ -14,12 +14,13 @@ aggregate carries one ``sum(b_i)`` column per lambda. No row is replicated per l
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import literal_table
+from reelstat.session import saved
 
 # The shrinkage grid 0, 0.25, ..., 10 (41 values).
 LAMBDA_GRID = [i * 0.25 for i in range(41)]
@@ -81,6 +82,10 @@ class BiasModel:
     def transform(self, rows: DataFrame, out: str = "pred") -> DataFrame:
         return predict(rows, self.mu, self.items, self.users, self.user_col, self.item_col, out)
 
+    def with_saved_users(self) -> "BiasModel":
+        """The same model with its user biases written down, so that a join can split a hot user."""
+        return replace(self, users=saved(self.users, "user-bias"))
+
     def save(self, path: str) -> None:
         spark = self.items.sparkSession
         spark.createDataFrame([(self.mu, self.lam)], "mu double, lambda double") \
@@ -106,7 +111,7 @@ class BiasEstimator:
     def fit(self, train: DataFrame) -> BiasModel:
         train = train.where(F.col(self.rating_col).isNotNull())
         mu, _ = global_mean(train, self.rating_col)
-        items = item_bias(train, mu, self.lam, self.item_col, self.rating_col)
+        items = saved(item_bias(train, mu, self.lam, self.item_col, self.rating_col), "item-bias")
         users = user_bias(train, items, mu, self.lam, self.user_col, self.item_col, self.rating_col)
         return BiasModel(mu, self.lam, items, users, self.user_col, self.item_col)
 
@@ -132,7 +137,8 @@ def sweep(train: DataFrame, test: DataFrame, lambdas: list[float] = LAMBDA_GRID,
         if mu is None:
             mu, _ = global_mean(train, rating)
         mu_col = F.lit(mu)
-    sums = train.groupBy(*by, item).agg(F.count("*").alias("n_i"), F.sum(F.col(rating) - mu_col).alias("d_i"))
+    sums = saved(train.groupBy(*by, item).agg(F.count("*").alias("n_i"), F.sum(F.col(rating) - mu_col).alias("d_i")),
+                 "item-sums")
 
     def b_i(j):
         return F.col("d_i") / (F.col("n_i") + F.lit(lams[j]))
@@ -140,7 +146,7 @@ def sweep(train: DataFrame, test: DataFrame, lambdas: list[float] = LAMBDA_GRID,
     with_items = train.join(sums, by + [item], "left")
     user_aggs = [F.count("*").alias("n_u"), F.sum(F.col(rating) - mu_col).alias("r_u")]
     user_aggs += [F.sum(b_i(j)).alias(f"_bi{j}") for j in range(len(lams))]
-    users = with_items.groupBy(*by, user).agg(*user_aggs)
+    users = saved(with_items.groupBy(*by, user).agg(*user_aggs), "user-sums")
 
     scored = test.join(sums, by + [item], "left").join(users, by + [user], "left")
     errs = []
@@ -181,7 +187,7 @@ def holdout_sweep(train: DataFrame, tests: DataFrame, lambdas: list[float] = LAM
              .join(test_items, [by, item], "left").join(mus, by))
     n_i = F.col("_nf") - F.coalesce(F.col("_nt"), F.lit(0))
     d_i = (F.col("_sf") - F.coalesce(F.col("_st"), F.lit(0.0))) - F.col("_mu") * n_i
-    items = items.select(by, item, n_i.alias("n_i"), d_i.alias("d_i"))
+    items = saved(items.select(by, item, n_i.alias("n_i"), d_i.alias("d_i")), "item-sums")
 
     def b_i(j):
         # A movie whose rows are all test rows of a draw gets weight only through rows
@@ -200,7 +206,7 @@ def holdout_sweep(train: DataFrame, tests: DataFrame, lambdas: list[float] = LAM
     r_u = (F.col("_fs") - F.coalesce(F.col("_ts"), F.lit(0.0))) - F.col("_mu") * n_u
     cols = [by, user, n_u.alias("n_u"), r_u.alias("r_u")]
     cols += [(F.col(f"_fb{j}") - F.coalesce(F.col(f"_tb{j}"), F.lit(0.0))).alias(f"_bi{j}") for j in range(len(lams))]
-    users = users.select(*cols)
+    users = saved(users.select(*cols), "user-sums")
 
     scored = tests.join(items, [by, item]).join(users, [by, user]).join(mus, by)
     errs = []

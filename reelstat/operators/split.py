@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import hold_out_hash, literal_table
+from reelstat.session import saved
 
 PREFIX_DIGITS = 3
 DIRECT_LIMIT = 50000
@@ -179,13 +180,13 @@ def cold_start_reasons(flags: DataFrame, user: str = "user_id", item: str = "mov
     occur in a row of the same draw that is not held out. One pass against the original
     train rows. ``by`` names the draw columns (e.g. ``rep``).
 
-    Only held-out rows are shuffled to meet the two per-key flags; both flag tables are
-    partial aggregates, and AQE broadcasts the item one when its measured size allows.
+    Only held-out rows meet the two per-key flags. Both flag tables are saved first, so a small
+    one is broadcast and the partition of a hot key can be split.
     """
     by = list(by or [])
     seen = ~F.col(held)
-    users = flags.groupBy(*by, user).agg(F.bool_or(seen).alias("user_seen"))
-    items = flags.groupBy(*by, item).agg(F.bool_or(seen).alias("item_seen"))
+    users = saved(flags.groupBy(*by, user).agg(F.bool_or(seen).alias("user_seen")), "users-seen")
+    items = saved(flags.groupBy(*by, item).agg(F.bool_or(seen).alias("item_seen")), "items-seen")
     return flags.where(F.col(held)).join(users, by + [user], "left").join(items, by + [item], "left")
 
 
@@ -202,7 +203,7 @@ def split_with_repair(df: DataFrame, key: str = "row_id", user: str = "user_id",
     Rows that are not held out keep their partitions untouched; only held-out rows meet
     the per-key flags, so the shuffle is about p of the table plus two partial aggregates.
     """
-    flags = holdout_flags(df, key=key, value=value, p=p, seed=seed, rep=rep, breaks=breaks)
+    flags = saved(holdout_flags(df, key=key, value=value, p=p, seed=seed, rep=rep, breaks=breaks), "held-out")
     kept = flags.where(~F.col("held_out")).withColumn(flag, F.lit(False))
     checked = cold_start_reasons(flags, user, item)
     tested = checked.withColumn(flag, F.col("user_seen") & F.col("item_seen")).drop("user_seen", "item_seen")

@@ -16,6 +16,7 @@ from reelstat.operators.histogram import bin_layout, histogram, series_histogram
 from reelstat.operators.moments import first_seen_mode, shape_columns
 from reelstat.operators.ranking import global_rank, small_rank, top_k
 from reelstat.plans.common import load, movie_years, rated
+from reelstat.session import saved
 
 FULL_YEARS = (1995, 2009)  # exclusive bounds: the first and last years are partial
 ZOOM_YEARS = (1990, 2000)  # inclusive
@@ -26,15 +27,19 @@ MIN_SUPPORT = 20
 
 def overview_frame(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     years = movie_years(movies).select("movie_id", "prod_year")
-    rows = rated(ratings).select("user_id", "movie_id", "ts").join(years, "movie_id", "left")
-    return rows.agg(
-        F.count("*").alias("n_ratings"),
-        F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"),
+    per_movie = rated(ratings).groupBy("movie_id").agg(
+        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    by_movie = per_movie.join(years, "movie_id", "left").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_ratings"),
+        F.count("movie_id").alias("n_movies"),
         F.min("prod_year").cast("int").alias("min_prod_year"),
         F.max("prod_year").cast("int").alias("max_prod_year"),
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"))
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"))
+    by_user = rated(ratings).select("user_id").distinct().agg(F.count("user_id").alias("n_users"))
+    columns = ["n_ratings", "n_users", "n_movies", "min_prod_year", "max_prod_year", "first_ts", "last_ts"]
+    # two rows of totals become one
+    return by_movie.unionByName(by_user, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in columns])
 
 
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -305,8 +310,8 @@ def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def time_since_first_frame(ratings: DataFrame) -> DataFrame:
     rows = ratings.where(F.col("ts").isNotNull()).select("row_id", "user_id", "ts")
     # A per-user minimum joined back instead of a window, so a heavy user's rows are not
-    # sorted in one task; AQE splits the skewed join partition.
-    firsts = rows.groupBy("user_id").agg(F.min("ts").alias("first_ts"))
+    # sorted in one task. It is saved first, so that the join can split that user's partition.
+    firsts = saved(rows.groupBy("user_id").agg(F.min("ts").alias("first_ts")), "first-ratings")
     return rows.join(firsts, "user_id").select(
         "row_id", "user_id", "ts", "first_ts", F.sqrt(elapsed_days("ts", "first_ts")).alias("days_rel"))
 

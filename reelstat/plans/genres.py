@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import NO_GENRES, genre_tokens
 from reelstat.operators.loess import loess
-from reelstat.plans.common import load, rated
+from reelstat.plans.common import load, publish, rated
 
 WHISKER = 1.5
 
@@ -88,12 +88,13 @@ def genre_label_matches(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.array_contains(genre_tokens("genres"), F.col("genre")).alias("by_token"))
 
 
-def explode_rating_genres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per rating and genre token position of its movie (pos from 1)."""
+def explode_rating_genres(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A table with one row per rating and genre token position of its movie (pos from 1)."""
     ratings, movies = load(spark, data_dir)
     tokens = movies.select("movie_id", F.posexplode(genre_tokens("genres")).alias("p", "genre"))
-    return rated(ratings).join(tokens, "movie_id").select(
+    rows = rated(ratings).join(tokens, "movie_id").select(
         "row_id", (F.col("p") + 1).cast("int").alias("pos"), "user_id", "movie_id", "rating", "genre")
+    return publish(rows, "rating-genres", out_dir)
 
 
 def genre_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:

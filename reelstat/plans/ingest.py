@@ -8,17 +8,25 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstat.plans.common import publish
+from reelstat.sources.archives import archive_lines
 from reelstat.sources.lines import (classify_movie_lines, classify_rating_lines, quarantined_lines,
                                     valid_movie_rows, valid_rating_rows)
-from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
+from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings, read_table
 
 SECONDS_PER_DAY = 86400.0
 LATE_DAYS = 30
 
 
-def ingest_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid rating lines as typed rows (file, line_no, user_id, movie_id, rating, ts)."""
-    return valid_rating_rows(classify_rating_lines(read_rating_lines(spark, data_dir)))
+def scan_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text line of the landed exports, zipped or plain, with its file, archive member and number."""
+    return archive_lines(read_table(spark, data_dir, "landed_files"))
+
+
+def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Valid rating lines as a table of typed rows (file, line_no, user_id, movie_id, rating, ts)."""
+    rows = valid_rating_rows(classify_rating_lines(read_rating_lines(spark, data_dir)))
+    return publish(rows, "typed-ratings", out_dir)
 
 
 def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,9 +34,10 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_lines(classify_rating_lines(read_rating_lines(spark, data_dir)))
 
 
-def ingest_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue update lines parsed with the three-field rule, usable ids only."""
-    return valid_movie_rows(classify_movie_lines(read_movie_lines(spark, data_dir)))
+def ingest_movie_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Catalogue update lines as a table, parsed with the three-field rule, usable ids only."""
+    rows = valid_movie_rows(classify_movie_lines(read_movie_lines(spark, data_dir)))
+    return publish(rows, "typed-movies", out_dir)
 
 
 def quarantine_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,9 +62,10 @@ def merge_catalog(movies: DataFrame, updates: DataFrame) -> DataFrame:
         F.coalesce(F.col("u.file"), F.lit("base")).alias("source"))
 
 
-def merge_movie_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue after applying every valid update line."""
-    return merge_catalog(read_movies(spark, data_dir), ingest_movie_lines(spark, data_dir))
+def merge_movie_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The catalogue table after applying every valid update line."""
+    merged = merge_catalog(read_movies(spark, data_dir), ingest_movie_lines(spark, data_dir))
+    return publish(merged, "movie-catalog", out_dir)
 
 
 def late_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:

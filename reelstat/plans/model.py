@@ -1,7 +1,6 @@
 """The model jobs: train/validation split, bias model, lambda sweep, tuning and scoring.
 
-The split is checkpointed once per job (a reliable checkpoint in the shared folder), so the
-many aggregates of a fit or a sweep reread it instead of recomputing hashes and quantiles.
+The split is saved once per job (Parquet in the shared folder), so the many aggregates of a fit or a sweep reread it instead of recomputing hashes and quantiles.
 Only scalars (mu, quantile break points, hash thresholds) and RMSE curves reach the driver.
 """
 
@@ -16,8 +15,8 @@ from reelstat.functions.columns import genre_tokens, literal_table, utc_year
 from reelstat.operators import bias_model as bm
 from reelstat.operators.split import (cold_start_reasons, holdout_flags, rating_breaks, repair_reason,
                                       split_with_repair, stratum_sizes)
-from reelstat.plans.common import load, rated
-from reelstat.session import checkpointed, scratch_dir
+from reelstat.plans.common import load, publish, rated
+from reelstat.session import checkpointed, saved, scratch_dir
 
 SEED = 1
 HOLDOUT_P = 0.1
@@ -50,16 +49,32 @@ def split_rows(ratings: DataFrame, seed: int = SEED) -> DataFrame:
     return split_with_repair(rated(ratings).select(*MODEL_COLUMNS), p=HOLDOUT_P, seed=seed, rep=0)
 
 
-def split_train_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rated row with title, genres and is_validation."""
+def check_all_seen(train: DataFrame, valid: DataFrame) -> None:
+    """Fail if the validation rows hold a user or movie that the training rows lack."""
+    for key in ("user_id", "movie_id"):
+        if not valid.select(key).distinct().join(train.select(key).distinct(), key, "left_anti").isEmpty():
+            raise AssertionError(f"validation holds a {key} that train lacks")
+
+
+def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every rated row with title, genres and is_validation.
+
+    Writes the tables ``train`` and ``validation`` below ``out_dir`` and checks that every user and
+    movie of the second is in the first.
+    """
     ratings, movies = load(spark, data_dir)
-    return split_rows(ratings).join(movies.select("movie_id", "title", "genres"), "movie_id", "left") \
-        .select(*MODEL_COLUMNS, "title", "genres", "is_validation")
+    split = saved(split_rows(ratings).join(movies.select("movie_id", "title", "genres"), "movie_id", "left")
+                  .select(*MODEL_COLUMNS, "title", "genres", "is_validation"), "split")
+    out_dir = out_dir or scratch_dir(spark, "train-validation")
+    train = publish(_train(split).drop("is_validation"), "train", os.path.join(out_dir, "train"))
+    valid = publish(_validation(split).drop("is_validation"), "validation", os.path.join(out_dir, "validation"))
+    check_all_seen(train, valid)
+    return train.withColumn("is_validation", F.lit(False)).unionByName(valid.withColumn("is_validation", F.lit(True)))
 
 
 def model_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     ratings, _ = load(spark, data_dir)
-    return checkpointed(split_rows(ratings, seed))
+    return saved(split_rows(ratings, seed), "split")
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -94,7 +109,7 @@ def user_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predicted_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     split = model_split(spark, data_dir)
-    model = _fit(_train(split))
+    model = _fit(_train(split)).with_saved_users()
     return model.transform(_validation(split))
 
 
@@ -244,14 +259,11 @@ def fit_and_evaluate_job(spark: SparkSession, ratings: DataFrame, out_dir: str,
         raise ValueError(f"{out_dir} was made with seed {made_with}, not {seed}")
     train_dir, valid_dir = os.path.join(out_dir, "train"), os.path.join(out_dir, "validation")
     if not (_exists(spark, os.path.join(train_dir, "_SUCCESS")) and _exists(spark, os.path.join(valid_dir, "_SUCCESS"))):
-        split = checkpointed(split_rows(ratings, seed))
+        split = saved(split_rows(ratings, seed), "split")
         _train(split).drop("is_validation").write.mode("overwrite").parquet(train_dir)
         _validation(split).drop("is_validation").write.mode("overwrite").parquet(valid_dir)
     train, valid = spark.read.parquet(train_dir), spark.read.parquet(valid_dir)
-    unseen = valid.join(train.select("user_id").distinct(), "user_id", "left_anti").limit(1).count() \
-        + valid.join(train.select("movie_id").distinct(), "movie_id", "left_anti").limit(1).count()
-    if unseen:
-        raise AssertionError("validation holds a user or movie that train lacks")
+    check_all_seen(train, valid)
 
     tuned = tune_frame(train, os.path.join(out_dir, "tuning"), seed)
     tuned.write.mode("overwrite").parquet(os.path.join(out_dir, "tuned"))
@@ -296,4 +308,4 @@ def score_rating_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid drop lines scored by the model fitted on the whole rating log."""
     from reelstat.plans.ingest import ingest_rating_lines
     ratings, _ = load(spark, data_dir)
-    return score_rows(full_log_model(ratings), ingest_rating_lines(spark, data_dir))
+    return score_rows(full_log_model(ratings).with_saved_users(), ingest_rating_lines(spark, data_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import on_rating_grid
-from reelstat.plans.common import load
+from reelstat.plans.common import load, publish
 
 CONTENT = ["user_id", "movie_id", "rating", "ts"]
 # Epoch seconds of 1995-01-01 and 2010-01-01 UTC: the expected span of rating times.
@@ -82,6 +82,6 @@ def denormalise(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         .select("row_id", "user_id", "movie_id", "rating", "ts", "title", "genres")
 
 
-def denormalise_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every rating row with its movie's title and genres (null when not catalogued)."""
-    return denormalise(*load(spark, data_dir))
+def denormalise_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A table of every rating row with its movie's title and genres (null when not catalogued)."""
+    return publish(denormalise(*load(spark, data_dir)), "rating-titles", out_dir)

@@ -75,6 +75,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def saved(df, name: str):
+    """Write ``df`` as Parquet into the shared folder and read it back.
+
+    Joins with the result start from measured file sizes: a small table is broadcast, and for a large
+    one adaptive execution can split the partitions of hot keys, which it cannot do when one side of
+    the join is still the output of an aggregate.
+    """
+    path = scratch_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def checkpointed(df):
     """Eagerly checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
 

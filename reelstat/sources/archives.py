@@ -1,9 +1,7 @@
-"""Read landed text drops (plain ``.dat`` files or ``.zip`` archives) as numbered lines.
+"""Read landed text files, plain or zipped, as numbered lines.
 
-Each file is one task: ``binaryFile`` hands its bytes to an Arrow-batched pandas function
-that splits them into (file, line_no, line) rows, keeping line text exactly (a trailing
-carriage return stays, to be dropped by the validators). Files are independent, so the read
-scales with the number of files; a single file is limited to 2 GB by ``binaryFile``.
+Files are independent, so the work spreads over them. Texts are read as streams and leave a task in
+batches of ``LINES_PER_BATCH`` lines; only the bytes of one file are held at a time.
 """
 
 from __future__ import annotations
@@ -15,43 +13,77 @@ import zipfile
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# The pandas function is shipped by value, so executors need no copy of this package.
+# The pandas functions are shipped by value, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-LINES_SCHEMA = "file string, line_no bigint, line string"
+LINES_PER_BATCH = 20_000
 
 
-def _split_lines(path: str, data: bytes):
-    if path.endswith(".zip"):
+def _archive_problem(data: bytes) -> str | None:
+    """Why the zip archive can't be read whole, or None."""
+    try:
         with zipfile.ZipFile(io.BytesIO(data)) as archive:
-            for member in sorted(archive.namelist()):
-                if member.endswith("/"):
-                    continue
-                yield f"{path}!{member}", archive.read(member)
-    else:
-        yield path, data
-
-
-def _explode_files(batches):
-    for pdf in batches:
-        files, numbers, lines = [], [], []
-        for path, content in zip(pdf["path"], pdf["content"]):
-            for name, data in _split_lines(path, bytes(content)):
-                text = data.decode("utf-8", errors="replace").split("\n")
-                if text and text[-1] == "":
-                    text.pop()
-                files.extend([name] * len(text))
-                numbers.extend(range(1, len(text) + 1))
-                lines.extend(text)
-        yield pd.DataFrame({"file": files, "line_no": numbers, "line": lines})
-
-
-def read_text_drops(spark: SparkSession, path: str, glob: str = "*.{dat,zip}") -> DataFrame:
-    """All lines of the files under ``path`` matching ``glob``: (file, line_no, line).
+            damaged = archive.testzip()
+        return damaged and f"damaged member {damaged}"
+    except Exception as error:  # zlib and zipfile raise many kinds for damaged bytes
+        return str(error) or type(error).__name__
+
+
+def _texts(data: bytes):
+    """(member, byte stream) of every text in a file; nothing for an archive that can't be read whole."""
+    if data[:2] != b"PK":
+        yield "", io.BytesIO(data)
+    elif _archive_problem(data) is None:
+        with zipfile.ZipFile(io.BytesIO(data)) as archive:
+            for member in archive.infolist():
+                if not member.is_dir():
+                    yield member.filename, archive.open(member)
+
+
+def archive_lines(files: DataFrame, any_line_end: bool = True) -> DataFrame:
+    """Every text line of ``files`` (file, content): file, member, line_no, line.
+
+    Content that starts with ``PK`` is a zip archive, each member a text; other content is one text with
+    member ''. LF, CRLF and a lone CR end a line, or only LF if ``any_line_end`` is false; the rest of the
+    line stays as found. Archives that can't be read give no rows: see ``unreadable_archives``.
+    """
+    def explode(batches):
+        for batch in batches:
+            for file, content in zip(batch["file"], batch["content"]):
+                for member, stream in _texts(bytes(content or b"")):
+                    text = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline=None if any_line_end else "\n")
+                    start = 1
+                    while lines := [line.removesuffix("\n") for _, line in zip(range(LINES_PER_BATCH), text)]:
+                        yield pd.DataFrame({"file": file, "member": member, "line_no": range(start, start + len(lines)), "line": lines})
+                        start += len(lines)
+
+    return files.select("file", "content").mapInPandas(explode, "file string, member string, line_no bigint, line string")
+
+
+def unreadable_archives(files: DataFrame) -> DataFrame:
+    """The zip archives among ``files`` (file, content) that can't be read whole: file, problem."""
+    def check(batches):
+        for batch in batches:
+            found = [(f, _archive_problem(bytes(c))) for f, c in zip(batch["file"], batch["content"])]
+            yield pd.DataFrame([r for r in found if r[1] is not None], columns=["file", "problem"])
+
+    return files.where(F.substring("content", 1, 2) == F.lit(b"PK")).select("file", "content").mapInPandas(
+        check, "file string, problem string")
+
+
+def read_landing_folder(spark: SparkSession, path: str, glob: str = "*.{dat,zip,ZIP}") -> DataFrame:
+    """The files under ``path`` matching ``glob`` as file, file_time and content (at most 2 GB each)."""
+    return (spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", "true").load(path)
+            .select(F.col("path").alias("file"), F.col("modificationTime").alias("file_time"), "content"))
+
+
+def read_text_drops(spark: SparkSession, path: str, glob: str = "*.{dat,zip,ZIP}") -> DataFrame:
+    """All lines of the landed files under ``path``: (file, line_no, line); lines end at LF only.
 
     For a zip archive, ``file`` is ``<archive>!<member>``.
     """
-    files = (spark.read.format("binaryFile").option("pathGlobFilter", glob)
-             .option("recursiveFileLookup", "true").load(path).select("path", "content"))
-    return files.mapInPandas(_explode_files, LINES_SCHEMA)
+    lines = archive_lines(read_landing_folder(spark, path, glob), any_line_end=False)
+    return lines.select(F.when(F.col("member") == "", F.col("file")).otherwise(F.concat_ws("!", "file", "member")).alias("file"),
+                        "line_no", "line")

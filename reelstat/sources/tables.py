@@ -38,11 +38,18 @@ MOVIE_LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+LANDED_FILES_SCHEMA = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("file_time", T.TimestampType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 SCHEMAS = {
     "ratings": RATINGS_SCHEMA,
     "movies": MOVIES_SCHEMA,
     "rating_lines": RATING_LINES_SCHEMA,
     "movie_lines": MOVIE_LINES_SCHEMA,
+    "landed_files": LANDED_FILES_SCHEMA,
 }
 
 

@@ -1,10 +1,11 @@
 """Text drops read from plain and zipped files give back every line exactly."""
 
+import io
 import os
 import tempfile
 import zipfile
 
-from reelstat.sources.archives import read_text_drops
+from reelstat.sources.archives import archive_lines, read_text_drops, unreadable_archives
 from reelstat.sources.lines import classify_rating_lines
 from pyspark.sql import functions as F
 
@@ -26,3 +27,19 @@ def test_plain_and_zipped_drops_round_trip(spark):
     typed = classify_rating_lines(lines.withColumn("file_time", F.lit("2008-01-01").cast("timestamp")))
     reasons = sorted((r["reason"] or "valid") for r in typed.collect())
     assert reasons == ["bad_number", "blank", "field_count", "valid", "valid", "valid"]
+
+
+def test_lines_of_archives_and_plain_files(spark):
+    # Made-up exports for the test: all line ends, a folder, an empty text, and a cut-off archive.
+    packed = io.BytesIO()
+    with zipfile.ZipFile(packed, "w", zipfile.ZIP_DEFLATED) as z:
+        z.writestr("ml/", "")
+        z.writestr("ml/a.dat", "one\r\ntwo\rthree\n\n four\u2028\f")
+        z.writestr("ml/empty.txt", "")
+    whole = packed.getvalue()
+    files = spark.createDataFrame([("x.ZIP", whole), ("cut.zip", whole[:60]), ("plain.dat", "\ufeffa\n".encode()), ("none.dat", b"")],
+                                  "file string, content binary")
+    got = sorted(tuple(r) for r in archive_lines(files).collect())
+    assert got == [("plain.dat", "", 1, "\ufeffa"), ("x.ZIP", "ml/a.dat", 1, "one"), ("x.ZIP", "ml/a.dat", 2, "two"),
+                   ("x.ZIP", "ml/a.dat", 3, "three"), ("x.ZIP", "ml/a.dat", 4, ""), ("x.ZIP", "ml/a.dat", 5, " four\u2028\f")]
+    assert [r["file"] for r in unreadable_archives(files).collect()] == ["cut.zip"]

@@ -130,7 +130,19 @@ def test_loess_binned_group_stays_close(spark):
     y = np.clip(np.round(3.5 + 0.0005 * x + rng.normal(0, 1, 3000)), 1, 5)
     df = spark.createDataFrame([(i, 1, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))],
                                "k long, g int, x double, y double")
-    got = {r["k"]: r["smooth"] for r in loess(df, "g", "x", "y", 0.5, "k", max_points=500).collect()}
+    got = {r["k"]: r["smooth"] for r in loess(df, "g", "x", "y", 0.5, "k", cuts=250).collect()}
+    want = _brute_loess(x, y, 0.5)
+    assert max(abs(got[i] - want[i]) for i in range(len(x))) < 0.005
+
+
+def test_loess_stays_close_beside_stray_timestamps(spark):
+    # Made-up history of one user: a zero and a millisecond timestamp stretch the range of x.
+    rng = np.random.default_rng(3)
+    x = np.sqrt(np.concatenate([[0.0, 1.4e7], 12000 + rng.random(4000) * 900]))
+    y = np.clip(np.round(2 * (3.5 + np.sin(x) + rng.normal(0, 1, len(x)))) / 2, 0.5, 5)
+    df = spark.createDataFrame([(i, 1, float(a), float(b)) for i, (a, b) in enumerate(zip(x, y))],
+                               "k long, g int, x double, y double")
+    got = {r["k"]: r["smooth"] for r in loess(df, "g", "x", "y", 0.5, "k").collect()}
     want = _brute_loess(x, y, 0.5)
     assert max(abs(got[i] - want[i]) for i in range(len(x))) < 0.005
 
