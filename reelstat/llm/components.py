@@ -9,16 +9,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstat.session import checkpointed
-
-SALTS = 16
+from reelstat.session import checkpointed, saved
 
 
 def _with_least(links: DataFrame) -> DataFrame:
-    """Add ``least``, the smallest ``b`` linked to each ``a``; an ``a`` with many links is dealt over salted tasks."""
-    least = links.groupBy("a").agg(F.min("b").alias("least")).select(
-        "a", "least", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
-    return links.withColumn("salt", F.pmod(F.hash("b"), F.lit(SALTS))).join(least, ["a", "salt"]).drop("salt")
+    """Add ``least``, the smallest ``b`` linked to each ``a``.
+
+    The minima are written first, so that the join can split the partition of an ``a`` with many links.
+    """
+    return links.join(saved(links.groupBy("a").agg(F.min("b").alias("least")), "least-links"), "a")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -32,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     state = None
     while True:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = (_with_least(both).where("b > a")
-                 .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
+        large = saved(_with_least(both).where("b > a")
+                      .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct(), "larger-links")
         small = _with_least(large)
         stars = checkpointed(small.select("a", F.col("least").alias("b")).unionByName(
             small.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))).distinct())
