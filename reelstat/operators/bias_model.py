@@ -87,11 +87,12 @@ class BiasModel:
         return replace(self, users=saved(self.users, "user-bias"))
 
     def save(self, path: str) -> None:
+        """Write mu, item_bias and user_bias below ``path``, which must not hold them yet."""
         spark = self.items.sparkSession
         spark.createDataFrame([(self.mu, self.lam)], "mu double, lambda double") \
-            .write.mode("overwrite").parquet(f"{path}/mu")
-        self.items.write.mode("overwrite").parquet(f"{path}/item_bias")
-        self.users.write.mode("overwrite").parquet(f"{path}/user_bias")
+            .write.parquet(f"{path}/mu")
+        self.items.write.parquet(f"{path}/item_bias")
+        self.users.write.parquet(f"{path}/user_bias")
 
     @classmethod
     def load(cls, spark, path: str) -> "BiasModel":

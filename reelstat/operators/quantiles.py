@@ -4,8 +4,7 @@
 bounded domains such as star ratings. ``exact_quantiles`` works on any numeric column at
 scale: it finds the needed order statistics by repeatedly counting rows per equal-width
 value bucket (a partial aggregate, at most ``BUCKETS`` rows reach the driver per round) and
-narrowing to the bucket that holds each wanted rank, until few enough rows remain to be
-read directly.
+narrowing to the bucket that holds each wanted rank, until all values of the bucket are equal.
 """
 
 from __future__ import annotations
@@ -16,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 4096
-DIRECT_LIMIT = 20000
 
 
 def _order_statistics(values: DataFrame, ranks: list[int], lo: float, hi: float) -> dict[int, float]:
@@ -48,11 +46,6 @@ def _order_statistics(values: DataFrame, ranks: list[int], lo: float, hi: float)
                     if mn == mx:
                         for r in inside:
                             found[r] = mn
-                    elif n <= DIRECT_LIMIT:
-                        rows = sorted(float(x[0]) for x in part.where(
-                            (F.col("_v") >= F.lit(mn)) & (F.col("_v") <= F.lit(mx))).select("_v").collect())
-                        for r in inside:
-                            found[r] = rows[r - cum]
                     else:
                         pending.extend((r, mn, mx, cum) for r in inside)
                 cum += n

@@ -28,8 +28,7 @@ from reelstat.functions.columns import hold_out_hash, literal_table
 from reelstat.session import saved
 
 PREFIX_DIGITS = 3
-DIRECT_LIMIT = 50000
-HISTOGRAM_LIMIT = 200000
+LAST_ROWS = 200  # a prefix with so few rows is read as it is
 QUANTILES = [0.0, 0.25, 0.5, 0.75, 1.0]
 
 
@@ -72,22 +71,6 @@ def _with_prefix(staged: DataFrame, targets: dict[tuple[int, int], str]) -> Data
     return joined.where(F.substring("_h", 1, length) == F.col("_prefix")).drop("_prefix")
 
 
-def _locate_on_driver(rows, state) -> list[dict]:
-    """The chunk holding each group's k-th row, from a collected (bounded) histogram."""
-    by_group: dict[tuple[int, int], list[tuple[str, int]]] = {}
-    for row in rows:
-        by_group.setdefault((int(row["_rep"]), int(row["_stratum"])), []).append((row["_chunk"], int(row["_n"])))
-    located = []
-    for g, (_, k) in state.items():
-        cum = 0
-        for c, n in sorted(by_group.get(g, [])):
-            cum += n
-            if cum >= k:
-                located.append({"_rep": g[0], "_stratum": g[1], "_chunk": c, "_n": n, "_cum": cum})
-                break
-    return located
-
-
 def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: str):
     """For each (rep, stratum) g, the (hash, key) of its wanted[g]-th smallest row (1-based).
 
@@ -101,18 +84,14 @@ def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: st
         part = _with_prefix(staged, {g: prefix for g, (prefix, _) in state.items()})
         chunk = F.substring("_h", depth + 1, PREFIX_DIGITS)
         counts = part.groupBy("_rep", "_stratum", chunk.alias("_chunk")).agg(F.count("*").alias("_n"))
-        if len(state) * 16 ** PREFIX_DIGITS <= HISTOGRAM_LIMIT:
-            located = _locate_on_driver(counts.collect(), state)
-        else:
-            # The running count per group stays in Spark; only the chunk holding the k-th
-            # row of each group (one row per group) reaches the driver.
-            want = literal_table(spark, [(r, st, k) for (r, st), (_, k) in state.items()],
-                                 "_rep int, _stratum int, _k bigint")
-            order = Window.partitionBy("_rep", "_stratum").orderBy("_chunk")
-            located = (counts.join(F.broadcast(want), ["_rep", "_stratum"])
-                       .withColumn("_cum", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-                       .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
-                       .collect())
+        # Only the chunk holding the k-th row of each group, one row per group, reaches the driver.
+        want = literal_table(spark, [(r, st, k) for (r, st), (_, k) in state.items()],
+                             "_rep int, _stratum int, _k bigint")
+        order = Window.partitionBy("_rep", "_stratum").orderBy("_chunk")  # at most 4,096 chunks
+        located = (counts.join(F.broadcast(want), ["_rep", "_stratum"])
+                   .withColumn("_cum", F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+                   .where((F.col("_cum") >= F.col("_k")) & (F.col("_cum") - F.col("_n") < F.col("_k")))
+                   .collect())
         direct: dict[tuple[int, int], tuple[str, int]] = {}
         new_state = {}
         for row in located:
@@ -120,7 +99,7 @@ def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: st
             prefix, k = state[g]
             full = prefix + row["_chunk"]
             remaining = k - (int(row["_cum"]) - int(row["_n"]))
-            if int(row["_n"]) <= DIRECT_LIMIT or len(full) >= 32:
+            if int(row["_n"]) <= LAST_ROWS or len(full) >= 32:
                 direct[g] = (full, remaining)
             else:
                 new_state[g] = (full, remaining)

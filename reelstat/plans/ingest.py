@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.plans.common import publish
+from reelstat.session import finished, scratch_dir, written_once
 from reelstat.sources.archives import archive_lines
 from reelstat.sources.lines import (classify_movie_lines, classify_rating_lines, quarantined_lines,
                                     valid_movie_rows, valid_rating_rows)
@@ -108,7 +109,7 @@ def processed_files(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def read_appended(spark: SparkSession, table_dir: str) -> DataFrame:
     """The appended rating table: base rows plus the rows of every committed run."""
-    base = spark.read.parquet(os.path.join(table_dir, "base"))
+    base = finished(spark, os.path.join(table_dir, "base"))
     runs = _committed_runs(spark, table_dir)
     if not runs:
         return base
@@ -125,10 +126,8 @@ def append_rating_drops_job(spark: SparkSession, ratings: DataFrame, lines: Data
     part way leaves nothing visible and its files are picked up again; a re-run over the same drops finds every file recorded and adds
     nothing. Each (file, line_no) therefore appears exactly once.
     """
-    base_dir = os.path.join(table_dir, "base")
-    if not _path_exists(spark, os.path.join(base_dir, "_SUCCESS")):
-        ratings.select(F.lit("ratings").alias("source"), F.col("row_id").alias("ref"),
-                       "user_id", "movie_id", "rating", "ts").write.mode("overwrite").parquet(base_dir)
+    written_once(spark, os.path.join(table_dir, "base"), lambda: ratings.select(
+        F.lit("ratings").alias("source"), F.col("row_id").alias("ref"), "user_id", "movie_id", "rating", "ts"))
     done = processed_files(spark, table_dir)
     fresh = lines.join(done, "file", "left_anti")
     classified = classify_rating_lines(fresh).cache()
@@ -137,9 +136,9 @@ def append_rating_drops_job(spark: SparkSession, ratings: DataFrame, lines: Data
         run = f"run={uuid.uuid4().hex}"
         valid_rating_rows(classified).select(
             F.col("file").alias("source"), F.col("line_no").alias("ref"), "user_id", "movie_id", "rating", "ts") \
-            .write.mode("overwrite").parquet(os.path.join(table_dir, "rows", run))
-        quarantined_lines(classified).write.mode("overwrite").parquet(os.path.join(table_dir, "quarantine", run))
-        files.write.mode("overwrite").parquet(os.path.join(table_dir, "_commits", run))
+            .write.parquet(os.path.join(table_dir, "rows", run))
+        quarantined_lines(classified).write.parquet(os.path.join(table_dir, "quarantine", run))
+        files.write.parquet(os.path.join(table_dir, "_commits", run))
     classified.unpersist()
     return read_appended(spark, table_dir)
 
@@ -151,6 +150,5 @@ def _path_exists(spark: SparkSession, path: str) -> bool:
 
 def append_rating_drops(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """The rating log with every valid drop line appended once (source, ref keyed)."""
-    from reelstat.session import scratch_dir
     table_dir = table_dir or scratch_dir(spark, "appended-ratings")
     return append_rating_drops_job(spark, read_ratings(spark, data_dir), read_rating_lines(spark, data_dir), table_dir)

@@ -7,6 +7,8 @@ Only scalars (mu, quantile break points, hash thresholds) and RMSE curves reach
 from __future__ import annotations
 
 import os
+import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ from reelstat.operators import bias_model as bm
 from reelstat.operators.split import (cold_start_reasons, holdout_flags, rating_breaks, repair_reason,
                                       split_with_repair, stratum_sizes)
 from reelstat.plans.common import load, publish, rated
-from reelstat.session import checkpointed, saved, scratch_dir
+from reelstat.session import checkpointed, finished, saved, scratch_dir, written_once
 
 SEED = 1
 HOLDOUT_P = 0.1
@@ -193,11 +195,6 @@ class RepeatedHoldouts:
             F.col("rep").cast("int").alias("rep"), "lambda", "rmse")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(rep, row_id, in_test) for the held-out rows of ten draws inside train."""
     return RepeatedHoldouts(_train(model_split(spark, data_dir))).held()
@@ -205,24 +202,18 @@ def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rep_curves(train: DataFrame, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
     """41-point curves of the ten repeats. With ``out_dir`` the curves are written per
-    repeat (``out_dir/rep=<r>``) and a restart computes only the repeats still missing."""
+    repeat (below ``out_dir/repeat-<r>``) and a restart computes only the repeats still missing."""
     spark = train.sparkSession
     reps = list(range(1, REPEATS + 1))
     if out_dir is None:
         return RepeatedHoldouts(train, reps, seed).curves()
-    missing = [r for r in reps if not _exists(spark, os.path.join(out_dir, f"rep={r}", "_SUCCESS"))]
+    folders = {r: os.path.join(out_dir, f"repeat-{r}") for r in reps}
+    missing = [r for r in reps if finished(spark, folders[r]) is None]
     if missing:
-        curves = RepeatedHoldouts(train, missing, seed).curves().cache()
+        curves = saved(RepeatedHoldouts(train, missing, seed).curves(), "curves")
         for r in missing:
-            curves.where(F.col("rep") == r).select("lambda", "rmse").coalesce(1) \
-                .write.mode("overwrite").parquet(os.path.join(out_dir, f"rep={r}"))
-        curves.unpersist()
-    parts = [spark.read.parquet(os.path.join(out_dir, f"rep={r}")).select(
-        F.lit(r).cast("int").alias("rep"), "lambda", "rmse") for r in reps]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            written_once(spark, folders[r], lambda: curves.where(F.col("rep") == r))
+    return reduce(DataFrame.unionByName, [finished(spark, folders[r]) for r in reps])
 
 
 def tune_frame(train: DataFrame, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
@@ -247,42 +238,36 @@ def tuning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_and_evaluate_job(spark: SparkSession, ratings: DataFrame, out_dir: str, seed: int = SEED) -> DataFrame:
     """Split, tune inside train, refit on all train, score validation once.
 
-    Writes ``train``, ``validation``, ``tuning/rep=<r>`` (41-point curves), ``tuned``,
-    ``model/{mu,item_bias,user_bias}`` and ``evaluation`` under ``out_dir``. Finished steps
-    are reused on restart: the split and each repeat are only recomputed when missing. A folder
-    that was made with another seed is refused.
+    Writes ``train``, ``validation``, ``tuning/repeat-<r>`` (41-point curves), ``tuned``,
+    ``model/run-<id>/{mu,item_bias,user_bias}`` and ``evaluation`` under ``out_dir``. Finished steps
+    are reused on restart, so a folder belongs to one state of the ratings; one that was made with
+    another seed is refused.
     """
-    settings = os.path.join(out_dir, "settings")
-    if not _exists(spark, os.path.join(settings, "_SUCCESS")):
-        literal_table(spark, [(seed,)], "seed bigint").write.mode("overwrite").parquet(settings)
-    if (made_with := spark.read.parquet(settings).first()["seed"]) != seed:
+    def step(name: str, build) -> DataFrame:
+        return written_once(spark, os.path.join(out_dir, name), build)
+
+    made_with = step("settings", lambda: literal_table(spark, [(seed,)], "seed bigint")).first()["seed"]
+    if made_with != seed:
         raise ValueError(f"{out_dir} was made with seed {made_with}, not {seed}")
-    train_dir, valid_dir = os.path.join(out_dir, "train"), os.path.join(out_dir, "validation")
-    if not (_exists(spark, os.path.join(train_dir, "_SUCCESS")) and _exists(spark, os.path.join(valid_dir, "_SUCCESS"))):
-        split = saved(split_rows(ratings, seed), "split")
-        _train(split).drop("is_validation").write.mode("overwrite").parquet(train_dir)
-        _validation(split).drop("is_validation").write.mode("overwrite").parquet(valid_dir)
-    train, valid = spark.read.parquet(train_dir), spark.read.parquet(valid_dir)
+    split = step("split", lambda: split_rows(ratings, seed))
+    train = step("train", lambda: _train(split).drop("is_validation"))
+    valid = step("validation", lambda: _validation(split).drop("is_validation"))
     check_all_seen(train, valid)
-
-    tuned = tune_frame(train, os.path.join(out_dir, "tuning"), seed)
-    tuned.write.mode("overwrite").parquet(os.path.join(out_dir, "tuned"))
-    summary = summarise_tuning(spark.read.parquet(os.path.join(out_dir, "tuned"))).collect()[0]
-    lam, tuning_rmse = float(summary["lambda"]), float(summary["tuning_rmse"])
-
-    model = _fit(train, lam)
-    model.save(os.path.join(out_dir, "model"))
-    model = bm.BiasModel.load(spark, os.path.join(out_dir, "model"))
-    scored = bm.rmse_of(model.transform(valid)).collect()[0]
-    err = F.col("rating") - F.lit(model.mu)
-    naive = valid.agg(F.sqrt(F.avg(err * err)).alias("r")).collect()[0]["r"]
-    n_train, n_valid = train.count(), valid.count()
-    evaluation = spark.createDataFrame(
-        [(lam, tuning_rmse, scored["rmse"], naive, n_train, n_valid)],
-        "lambda double, tuning_rmse double, validation_rmse double, naive_rmse double, "
-        "n_train bigint, n_validation bigint")
-    evaluation.coalesce(1).write.mode("overwrite").parquet(os.path.join(out_dir, "evaluation"))
-    return spark.read.parquet(os.path.join(out_dir, "evaluation"))
+    tuned = step("tuned", lambda: tune_frame(train, os.path.join(out_dir, "tuning"), seed))
+
+    def evaluate() -> DataFrame:
+        summary = summarise_tuning(tuned).first()
+        model_dir = os.path.join(out_dir, "model", f"run-{uuid.uuid4().hex}")
+        _fit(train, float(summary["lambda"])).save(model_dir)
+        model = bm.BiasModel.load(spark, model_dir)
+        err = F.col("rating") - F.lit(model.mu)
+        naive = valid.agg(F.sqrt(F.avg(err * err))).first()[0]
+        return literal_table(
+            spark, [(summary["lambda"], summary["tuning_rmse"], bm.rmse_of(model.transform(valid)).first()["rmse"], naive,
+                     train.count(), valid.count())],
+            "lambda double, tuning_rmse double, validation_rmse double, naive_rmse double, n_train bigint, n_validation bigint")
+
+    return step("evaluation", evaluate)
 
 
 def fit_and_evaluate(spark: SparkSession, data_dir: str, out_dir: str | None = None, seed: int = SEED) -> DataFrame:

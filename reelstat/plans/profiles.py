@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstat.operators.quantiles import exact_quantiles
 from reelstat.plans.common import load
 from reelstat.plans.model import split_rows
+from reelstat.session import saved
 
 PROFILE_SCHEMA = ("column_name string, spark_type string, n_non_null bigint, n_null bigint, n_distinct bigint, "
                   "min double, q1 double, median double, mean double, q3 double, max double")
@@ -16,7 +17,8 @@ PROFILE_SCHEMA = ("column_name string, spark_type string, n_non_null bigint, n_n
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: type name, null counts, distinct count, min/quartiles/mean/max.
 
-    Counts, extremes and means come from one aggregate over all columns. Quartiles use the
+    Counts, extremes and means come from one aggregate over all columns; distinct values are counted
+    column by column, which never multiplies the rows. Quartiles use the
     bucket-narrowing exact selection, so ids and timestamps with millions of distinct values
     never sit in one aggregation buffer.
     """
@@ -25,7 +27,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
     for c in df.columns:
         v = F.col(c)
         aggs += [F.count(v).alias(f"{c}__nn"), F.count_if(v.isNull()).alias(f"{c}__null"),
-                 F.count_distinct(v).alias(f"{c}__nd"), F.min(v).cast("double").alias(f"{c}__min"),
+                 F.min(v).cast("double").alias(f"{c}__min"),
                  F.max(v).cast("double").alias(f"{c}__max"), F.avg(v).alias(f"{c}__mean")]
     head = df.agg(*aggs).collect()[0]
     rows = []
@@ -33,7 +35,7 @@ def profile_columns(df: DataFrame) -> DataFrame:
         c = field.name
         q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
         rows.append((c, field.dataType.typeName(), int(head[f"{c}__nn"]), int(head[f"{c}__null"]),
-                     int(head[f"{c}__nd"]), head[f"{c}__min"], q[0.25], q[0.5], head[f"{c}__mean"], q[0.75],
+                     df.where(F.col(c).isNotNull()).select(c).distinct().count(), head[f"{c}__min"], q[0.25], q[0.5], head[f"{c}__mean"], q[0.75],
                      head[f"{c}__max"]))
     return spark.createDataFrame(rows, PROFILE_SCHEMA)
 
@@ -47,13 +49,17 @@ def profile_ratings_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def split_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, users, movies and the rating summary of the train and validation sets."""
     ratings, _ = load(spark, data_dir)
-    split = split_rows(ratings)
-    side = F.when(F.col("is_validation"), F.lit("validation")).otherwise(F.lit("train"))
+    side = F.when(F.col("is_validation"), F.lit("validation")).otherwise(F.lit("train")).alias("side")
+    split = saved(split_rows(ratings).select(side, "user_id", "movie_id", "rating"), "split")
+
+    def distinct(key: str, name: str) -> DataFrame:
+        return split.select("side", key).distinct().groupBy("side").agg(F.count("*").alias(name))
+
     # Ratings have a small value domain, so exact percentiles keep a tiny per-value map.
-    prof = split.groupBy(side.alias("side")).agg(
-        F.count("*").alias("n_rows"), F.count_distinct("user_id").alias("n_users"),
-        F.count_distinct("movie_id").alias("n_movies"), F.min("rating").alias("min"),
+    prof = split.groupBy("side").agg(
+        F.count("*").alias("n_rows"), F.min("rating").alias("min"),
         F.percentile("rating", [0.25, 0.5, 0.75]).alias("q"), F.avg("rating").alias("mean"),
         F.max("rating").alias("max"))
+    prof = prof.join(distinct("user_id", "n_users"), "side").join(distinct("movie_id", "n_movies"), "side")
     return prof.select("side", "n_rows", "n_users", "n_movies", "min", F.col("q")[0].alias("q1"),
                        F.col("q")[1].alias("median"), "mean", F.col("q")[2].alias("q3"), "max")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from reelstat.plans import drift, exploration, genres, profiles, quality
-from reelstat.session import scratch_dir
+from reelstat.session import scratch_dir, written_once
 
 REPORT_TABLES = {
     "dataset_overview": exploration.dataset_overview,
@@ -30,10 +30,16 @@ REPORT_TABLES = {
     "user_count_frequencies": exploration.user_count_frequencies,
     "user_mean_distribution": exploration.user_mean_distribution,
     "user_mean_moments": exploration.user_mean_moments,
+    "movie_production_years": exploration.movie_production_years,
+    "movie_stats": exploration.movie_stats,
+    "user_stats": exploration.user_stats,
+    "time_since_first_rating": exploration.time_since_first_rating,
     "user_rating_drift": drift.user_rating_drift,
     "head_titles": exploration.head_titles,
     "genre_vocabulary": genres.genre_vocabulary,
     "genre_stats": genres.genre_stats,
+    "genre_stats_substring": genres.genre_stats_substring,
+    "genre_label_matches": genres.genre_label_matches,
     "genre_popularity_curve": genres.genre_popularity_curve,
     "genre_boxplot": genres.genre_boxplot,
     "profile_ratings_columns": profiles.profile_ratings_columns,
@@ -42,15 +48,12 @@ REPORT_TABLES = {
 
 
 def write_report(spark: SparkSession, data_dir: str, report_dir: str) -> DataFrame:
-    """Write each descriptive table as Parquet under ``report_dir/<name>`` and return a
+    """Write each descriptive table as Parquet below ``report_dir/<name>`` and return a
     manifest (table, n_rows, path). Tables already written by an earlier run are kept."""
     manifest = []
     for name, build in REPORT_TABLES.items():
         path = os.path.join(report_dir, name)
-        marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, "_SUCCESS"))
-        if not marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker):
-            build(spark, data_dir).coalesce(1).write.mode("overwrite").parquet(path)
-        manifest.append((name, spark.read.parquet(path).count(), path))
+        manifest.append((name, written_once(spark, path, lambda: build(spark, data_dir)).count(), path))
     return spark.createDataFrame(manifest, "table string, n_rows bigint, path string")
 
 

@@ -87,6 +87,29 @@ def saved(df, name: str):
     return df.sparkSession.read.parquet(path)
 
 
+def finished(spark: SparkSession, path: str):
+    """The table that ``written_once`` has finished below ``path``, or None."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path
+    folder = jvm_path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    for run in sorted(s.getPath().toString() for s in fs.listStatus(folder)) if fs.exists(folder) else []:
+        if fs.exists(jvm_path(f"{run}/_SUCCESS")):
+            return spark.read.parquet(run)
+    return None
+
+
+def written_once(spark: SparkSession, path: str, build):
+    """The table that an earlier run finished below ``path``, or else what ``build()`` returns, written there.
+
+    Every attempt has a folder of its own, ``path/run-<id>``. One that stopped part way is neither read
+    nor deleted, so a restart removes nothing.
+    """
+    if (table := finished(spark, path)) is None:
+        build().write.parquet(os.path.join(path, f"run-{uuid.uuid4().hex}"))
+        table = finished(spark, path)
+    return table
+
+
 def checkpointed(df):
     """Eagerly checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
 
