@@ -44,7 +44,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents as often as the source mix takes them, whole; small sources repeat up to three times."""
-    return source_mix.take_documents(docs.select(*COLUMNS), source_mix.mix_sources(docs))
+    return source_mix.take_documents(docs.select(*COLUMNS))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

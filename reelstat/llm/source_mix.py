@@ -101,15 +101,34 @@ def mix_sources(docs: DataFrame, weights: list[int] | None = None, most_repeats:
         "doc_id", "size", "source_size", "target", (rounds * F.col("size") + last_round).cast("long").alias("taken"))
 
 
-def take_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The mix as whole documents: each row of ``docs`` as often as ``taken`` holds its size, rounded.
-
-    Rows that share a doc_id are all taken as often as the most taken of them.
+def take_documents(docs: DataFrame, weights: list[int] | None = None, most_repeats: int = 3,
+                   shards: int = 1024, seed: int = 17) -> DataFrame:
+    """The mix as whole documents: the rows of ``docs`` (doc_id, text, source, ...), each as often as the mix takes it.
+
+    Sources have the targets of ``mix_sources``. The documents of a source lie end to end in one seeded
+    order, which runs on from shard to shard. The mix goes round it until the target is reached, and takes
+    a document in the last round if its middle is reached. So a source misses its target by at most half
+    a document, however many shards it has. Rows with the same id, text and source are taken together.
     """
-    times = mix.where("size > 0").groupBy(F.col("doc_id").alias("taken_id")).agg(
-        F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times")).where("times > 0")
-    return (docs.join(times, docs["doc_id"].eqNullSafe(times["taken_id"]))
-            .withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*[docs[c] for c in docs.columns]))
+    key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
+    keyed = docs.withColumn("mix version", F.xxhash64("text", key))
+    sized = checkpointed(keyed.select("doc_id", F.col("mix version").alias("version"), key.alias("source_key"), word_count("text").alias("size"))
+                         .groupBy("doc_id", "version", "source_key").agg(F.sum("size").alias("size")).where("size > 0")
+                         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "version"), F.lit(shards))))
+    shard_sizes = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
+    targets = source_targets(shard_sizes.groupBy("source_key").agg(F.sum("shard_size").alias("source_size")),
+                             weights or [1, 2, 3], most_repeats)
+    before = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
+    parts = shard_sizes.withColumn("offset", F.sum("shard_size").over(before) - F.col("shard_size")).join(targets, "source_key")
+    order = (Window.partitionBy("source_key", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "version"), "doc_id", "version")
+             .rowsBetween(Window.unboundedPreceding, 0))
+    middle = F.col("offset") + F.col("end") - F.col("size") / 2
+    rounds = F.floor(F.col("target") / F.col("source_size"))
+    last_round = (middle < F.col("target") - rounds * F.col("source_size")).cast("int")
+    times = (sized.withColumn("end", F.sum("size").over(order)).join(parts, ["source_key", "shard"])
+             .select(F.col("doc_id").alias("taken_id"), "version", (rounds + last_round).cast("int").alias("times")).where("times > 0"))
+    return (keyed.join(times, keyed["doc_id"].eqNullSafe(times["taken_id"]) & (keyed["mix version"] == times["version"]))
+            .withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*[keyed[c] for c in docs.columns]))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

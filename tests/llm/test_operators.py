@@ -66,6 +66,19 @@ def test_mix_reaches_targets_and_repeats_itself(spark):
     assert source_mix.mix_sources(table.limit(0)).count() == 0
 
 
+def test_whole_documents_reach_the_targets(spark):
+    rows = [(i, words(20 + i % 60, i), "abc"[i % 3]) for i in range(240)]
+    rows += [(None, words(40, 1000 + i), "d") for i in range(30)] + [(5000, words(40, 2000 + i), None) for i in range(30)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    target = {r["source"]: r["target"] for r in source_mix.mix_sources(table).join(table.dropna(subset=["doc_id"]), "doc_id").collect()}
+    got = [tuple(r) for r in source_mix.take_documents(table).collect()]
+    assert sorted(got, key=str) == sorted(map(tuple, source_mix.take_documents(table.repartition(7)).collect()), key=str)
+    assert set(got) <= set(rows) and max(got.count(r) for r in set(got)) <= 3
+    for source, want in target.items():
+        assert abs(sum(len(t.split()) for _, t, s in got if s == source) - want) <= 40
+    assert source_mix.take_documents(table.limit(0)).count() == 0
+
+
 def test_fingerprints_and_search(spark):
     got = fingerprints.fingerprint_edits(docs(spark)).collect()
     assert len(got) == len(ODD)
