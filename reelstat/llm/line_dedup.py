@@ -1,120 +1,100 @@
-"""Delete passages that an earlier document already has, by aligning documents line by line.
-
-Every repeated line points to the first document that holds it, so documents are paired through the
-lines they share without pairing all holders of a line with each other. Each pair is aligned as in a
-patience diff: lines that occur once in both documents are matched, the longest series in the same
-order is kept, and the matches grow over the equal lines around them. Blocks that are long enough
-are deleted from the later document; short lines that many texts share stay.
+"""Delete passages that an earlier document already has, whole lines at a time.
+
+A passage is a run of lines with at least a given number of words. It is made up of the shortest runs
+that reach this number from each of its lines on, or back from it, and two documents share a passage
+exactly if they share these runs. So every document is cut into its shortest runs, each run is looked
+up by its hash, and the lines of those that an earlier document has are deleted. Order, repeats and
+the number of other documents that hold parts of a passage make no difference; short lines that many
+texts share stay.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_left
-from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.llm.common import read
-from reelstat.session import checkpointed
-
-
-def in_order(matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The longest series of (place, place) matches that rises in both, by patience sorting."""
-    tops: list[int] = []
-    piles: list[tuple[int, int]] = []
-    before: dict[tuple[int, int], tuple[int, int] | None] = {}
-    for match in sorted(matches):
-        pile = bisect_left(tops, match[1])
-        before[match] = piles[pile - 1] if pile else None
-        tops[pile:pile + 1] = [match[1]]
-        piles[pile:pile + 1] = [match]
-    series, match = [], piles[-1] if piles else None
-    while match:
-        series.append(match)
-        match = before[match]
-    return series[::-1]
-
-
-def common_blocks(lines: list[dict], min_words: int) -> list[int]:
-    """Numbers of the lines to delete from one document.
-
-    ``lines`` are its lines that an earlier document holds: number, place among the lines that are not
-    blank, words, hash, and the earlier document, its first place of the line and how often it has it.
+from reelstat.session import saved
+
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse among the 64-bit numbers
+
+
+def shortest_runs(offsets: np.ndarray, words: np.ndarray, hashes: np.ndarray, min_words: int) -> tuple[np.ndarray, ...]:
+    """First line, last line and hash of the shortest runs of at least ``min_words`` words.
+
+    Text i has the lines ``offsets[i]`` to ``offsets[i + 1]``. A run may start or end at any line, but
+    never leaves its text. The hash is a polynomial in the hashes of the lines.
     """
-    lines = sorted(lines, key=lambda r: r["place"])
-    here = Counter(r["hash"] for r in lines)
-    partners = defaultdict(list)
-    for r in lines:
-        partners[r["holder"]].append(r)
-    gone: set[int] = set()
-    for rows in partners.values():
-        at = {r["place"]: r for r in rows}
-        once = [(r["place"], r["there"]) for r in rows if here[r["hash"]] == 1 and r["times"] == 1]
-        # a line that either document repeats can still open a match, if no unique line does
-        series = in_order(once) or [(r["place"], r["there"]) for r in rows[:1]]
-        done: set[int] = set()
-        for place, there in series:
-            if place in done:
-                continue
-            block = [place]
-            for step in (-1, 1):
-                k = step
-                while (r := at.get(place + k)) and place + k not in done and (r["there"] == there + k or r["times"] > 1):
-                    block.append(place + k)
-                    k += step
-            done.update(block)
-            if sum(at[p]["words"] for p in block) >= min_words:
-                gone.update(at[p]["number"] for p in block)
-    return sorted(gone)
-
-
-def repeated_blocks(docs: DataFrame, min_words: int) -> DataFrame:
+    n = len(words)
+    text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
+    line = np.arange(n)
+    last = np.searchsorted(total, total[:-1] + min_words) - 1  # of the run that starts at each line
+    first = np.searchsorted(total, total[1:] - min_words, "right") - 1  # of the run that ends at each line
+    starts, ends = np.concatenate([line, first]), np.concatenate([last, line])
+    inside = (starts >= 0) & (ends < n)
+    starts, ends = starts[inside], ends[inside]
+    inside = text[starts] == text[ends]
+    starts, ends = np.unique(np.stack([starts[inside], ends[inside]]), axis=1)
+    power = np.cumprod(np.full(n + 1, BASE, np.uint64))
+    back = np.cumprod(np.full(n + 1, pow(BASE, -1, 1 << 64), np.uint64))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes.view(np.uint64) * power[:n])])
+    return starts, ends, ((sums[ends + 1] - sums[starts]) * back[starts]).view(np.int64)
+
+
+def repeated_lines(docs: DataFrame, min_words: int) -> DataFrame:
     """Return sort_id, version and gone (line numbers from 0) for documents that lose lines.
 
-    ``docs`` has sort_id, version and text.
+    ``docs`` has sort_id, version and text. Blank lines are no part of a run, but gone counts those inside one.
     """
-    words = F.size(F.filter(F.split("line", "[ \\t-\\r]+"), lambda w: w != ""))
-    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("number")))
-    lines = docs.select("sort_id", "version", F.posexplode(
-        F.filter(numbered, lambda n: F.trim(n["line"]) != "")).alias("place", "at")).select("*", "at.*")
-    lines = checkpointed(lines.select(F.struct("sort_id", "version").alias("doc"), "place", "number", words.alias("words"),
-                                      F.xxhash64(F.trim("line")).alias("hash")))
-    holders = lines.groupBy("hash", "doc").agg(F.min("place").alias("there"), F.count(F.lit(1)).alias("times"))
-    first = checkpointed(holders.groupBy("hash").agg(F.min(F.struct("doc", "there", "times")).alias("first"),
-                                                     F.max("doc").alias("last")).where("first.doc < last"))
-    later = lines.join(first, "hash").where("first.doc < doc").select("doc", F.struct(
-        "place", "number", "words", "hash", F.xxhash64("first.doc").alias("holder"), "first.there", "first.times").alias("line"))
-    found = (later.groupBy("doc").agg(F.collect_list("line").alias("lines"), F.sum("line.words").alias("words"))
-             .where(F.col("words") >= min_words).select("doc.*", "lines"))
-
-    def align(batches):
-        for b in batches:
-            gone = [common_blocks(x, min_words) for x in b.column("lines").to_pylist()]
-            yield pa.RecordBatch.from_arrays([b.column("sort_id"), b.column("version"), pa.array(gone, pa.list_(pa.int32()))],
-                                             names=["sort_id", "version", "gone"])
+    words = lambda line: F.size(F.filter(F.split(line, "[ \\t-\\r]+"), lambda w: w != ""))
+    lines = F.filter(F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+        F.trim(line).alias("line"), i.alias("number"))), lambda n: n["line"] != "")
+    lines = F.transform(lines, lambda n: F.struct(n["number"].alias("number"), words(n["line"]).alias("words"),
+                                                  F.xxhash64(n["line"]).alias("hash")))
 
-    return found.mapInArrow(align, "sort_id long, version long, gone array<int>").where("size(gone) > 0")
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            column = b.column("lines")
+            offsets = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False))]).astype(np.int64)
+            number, count, hashes = (x.to_numpy(zero_copy_only=False) for x in column.flatten().flatten())
+            starts, ends, run = shortest_runs(offsets, count, hashes, min_words)
+            at = pa.array(np.searchsorted(offsets, starts, "right") - 1)
+            yield pa.RecordBatch.from_arrays(
+                [b.column("sort_id").take(at), b.column("version").take(at), pa.array(run), pa.array(number[starts]), pa.array(number[ends])],
+                names=["sort_id", "version", "run", "from", "to"])
+
+    runs = saved(docs.where("text is not null").select("sort_id", "version", lines.alias("lines"))
+                 .mapInArrow(cut, "sort_id long, version long, run long, from int, to int"), "runs")
+    doc = F.struct("sort_id", "version")
+    first = runs.groupBy("run").agg(F.min(doc).alias("first"), F.max(doc).alias("last")).where("first < last")
+    return (runs.join(saved(first.select("run", "first"), "repeated-runs"), "run").where(F.col("first") < doc)
+            .groupBy("sort_id", "version").agg(F.array_distinct(F.flatten(F.collect_set(F.sequence("from", "to")))).alias("gone")))
 
 
 def delete_repeated_lines(docs: DataFrame, min_words: int = 25) -> DataFrame:
     """Return all columns of ``docs`` (doc_id, text, ...), with repeated passages gone from text, and lines_deleted.
 
-    A block of aligned lines is deleted if it has at least ``min_words`` words and an earlier document,
-    by doc_id, has it as well. Null ids count as the earliest. Repeated rows are one document and lose
+    A run of lines is deleted if it has at least ``min_words`` words and an earlier document, by doc_id,
+    has it as well. Null ids count as the earliest. Repeated rows are one document and lose
     the same lines; rows that share only their id are ordered by a hash of their text. Null and empty
     texts stay as they are. Blank lines stay, unless nothing else is left: then the text is empty.
     """
     keyed = docs.withColumns({"line dedup id": F.coalesce("doc_id", F.lit(-(1 << 63))), "line dedup text": F.xxhash64("text")})
-    gone = repeated_blocks(keyed.select(F.col("line dedup id").alias("sort_id"), F.col("line dedup text").alias("version"), "text"), min_words)
+    gone = repeated_lines(keyed.select(F.col("line dedup id").alias("sort_id"), F.col("line dedup text").alias("version"), "text"), min_words)
     gone = gone.toDF("line dedup id", "line dedup text", "line dedup gone")
     dropped = F.col("line dedup gone")
-    kept = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(dropped, i)), "\n")
+    lines = F.split("text", "\n")
+    left = F.filter(lines, lambda line, i: (F.trim(line) == "") | ~F.array_contains(dropped, i))
+    kept = F.array_join(left, "\n")
     kept = F.when(F.trim(F.translate(kept, "\n\t\r", "   ")) == "", "").otherwise(kept)
     text = F.when(dropped.isNull(), F.col("text")).otherwise(kept)
     return (keyed.join(gone, ["line dedup id", "line dedup text"], "left")
-            .withColumns({"text": text, "lines_deleted": F.coalesce(F.size(dropped), F.lit(0))})
+            .withColumns({"text": text, "lines_deleted": F.when(dropped.isNull(), 0).otherwise(F.size(lines) - F.size(left))})
             .select(*docs.columns, "lines_deleted"))
 
 

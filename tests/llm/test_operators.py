@@ -160,6 +160,23 @@ def test_repeated_passages_go_from_the_later_document(spark):
     assert line_dedup.delete_repeated_lines(docs(spark)).count() == len(ODD)
 
 
+def test_deleted_lines_equal_brute_force(spark):
+    r = random.Random(5)
+    pool = [words(n, n) for n in (1, 2, 3, 5, 8, 12, 26)]
+    rows = [(i, [r.choice(pool) for _ in range(r.randint(1, 14))]) for i in range(60)]
+    want = {}
+    for i, lines in rows:
+        gone = set()
+        for a in range(len(lines)):
+            for b in range(a + 1, len(lines) + 1):
+                run = lines[a:b]
+                if len(" ".join(run).split()) >= 25 and any(other[k:k + b - a] == run for j, other in rows[:i] for k in range(len(other))):
+                    gone.update(range(a, b))
+        want[i] = ("\n".join(x for k, x in enumerate(lines) if k not in gone), len(gone))
+    got = line_dedup.delete_repeated_lines(docs(spark, [(i, "\n".join(lines)) for i, lines in rows])).collect()
+    assert {x["doc_id"]: (x["text"], x["lines_deleted"]) for x in got} == want
+
+
 def test_pieces_are_the_best_split_and_read_back(spark):
     v = tokens._vocabulary(tokens.default_model())
     texts = ["", " ", "a  b\nc ▁ d", "naïve 😀 \x00", "x" * 3000, words(300, 5)]
