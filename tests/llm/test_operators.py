@@ -150,6 +150,17 @@ def test_embeddings_equal_brute_force(spark):
     assert all(got[q[0]]["n_links"] == 0 and got[q[0]]["kept"] for q in bad)
 
 
+def test_passages_go_whatever_else_holds_their_lines(spark):
+    a, b, short = ([words(n, k * 100 + i) for i in range(m)] for k, n, m in ((3, 15, 4), (4, 15, 4), (5, 6, 8)))
+    long, own = words(40, 600), [words(20, 700 + i) for i in range(9)]
+    rows = [(i, f"{own[0]} {i}\n{line}") for i, line in enumerate(short[::2])]  # earlier holders of single lines
+    rows += [(10, "\n".join([*a, own[1], *b, own[2], long, *short])),
+             (11, "\n".join([*b, own[3], *a])), (12, "\n".join([long, own[4], long, short[1], own[5]])),
+             (13, "\n".join([own[6], *short, own[7]])), (14, "\n".join([short[1], short[0], short[3], short[2], own[8]]))]
+    got = {r["doc_id"]: r["text"] for r in line_dedup.delete_repeated_lines(docs(spark, rows)).collect()}
+    assert got == dict(rows) | {11: own[3], 12: "\n".join([own[4], short[1], own[5]]), 13: f"{own[6]}\n{own[7]}"}
+
+
 def test_repeated_passages_go_from_the_later_document(spark):
     passage, clean = "\n".join(words(15, i) for i in range(4)), words(40, 99)
     rows = [(1, f"{words(30, 50)}\n{passage}"), (2, f"{clean}\n\n{passage}\nshort line"), (3, f"{clean} more\nshort line"), (4, passage)]
