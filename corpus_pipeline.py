@@ -34,12 +34,9 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The first document, by doc_id, of each group of near-duplicates (runs of 4 words, 4 bits).
 
-    Of rows that repeat that doc_id one stays. Rows with a null doc_id stay if their group has no other.
+    Rows without a doc_id, and different texts that share one, are documents of their own.
     """
-    groups = simhash_dedup.simhash_components(docs, words=4, radius=4)
-    first = groups.where("component_id is null or doc_id = component_id").select(F.col("doc_id").alias("kept_id")).distinct()
-    return (docs.select(*COLUMNS).join(first, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates(["doc_id"]))
+    return simhash_dedup.first_of_each_group(docs.select(*COLUMNS), words=4, radius=4)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -175,6 +175,25 @@ def simhash_components(docs: DataFrame, words: int = 4, radius: int = 4) -> Data
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def first_of_each_group(docs: DataFrame, words: int = 4, radius: int = 4) -> DataFrame:
+    """One row of ``docs`` (doc_id, text, ...) for each group of near-duplicates: the first by doc_id, nulls last.
+
+    Groups are made of fingerprints, so rows without an id, and different texts that share one, are told
+    apart. Among rows with the same id a hash of the whole row decides.
+    """
+    keyed = docs.withColumn("row version", F.xxhash64(*docs.columns))
+    prints = checkpointed(map_texts(keyed, ["doc_id", "row version"], {"bits": "bigint"}, lambda texts: [
+        np.array([simhash(t, words) for t in texts], np.uint64).view(np.int64)]))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").alias("first_id"),
+                           F.col("row version").alias("first_version"))).alias("first")
+    nodes = checkpointed(prints.groupBy("bits").agg(first))
+    parts = connected_components(link_fingerprints(nodes.select("bits", F.col("bits").alias("node")), radius))
+    firsts = (nodes.join(parts, nodes["bits"] == parts["node"], "left")
+              .groupBy(F.coalesce("component", "bits").alias("group")).agg(F.min("first").alias("first")).select("first.*"))
+    return (keyed.join(firsts, keyed["doc_id"].eqNullSafe(firsts["first_id"]) & (keyed["row version"] == firsts["first_version"]), "left_semi")
+            .dropDuplicates(["doc_id", "row version"]).select(*docs.columns))
+
+
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of near-duplicate documents: runs of 4 words, at most 4 differing bits."""
     return simhash_components(read(spark, data_dir, "documents", "doc_id", "text"))

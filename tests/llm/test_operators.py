@@ -134,6 +134,14 @@ def test_components_of_a_chain(spark):
     assert got == {i: 0 for i in range(1, 61)} | {71: 70}
 
 
+def test_one_row_of_each_group_stays(spark):
+    a, b, c, d = (words(60, 800 + i) for i in range(4))
+    rows = [(None, a), (None, b), (None, b), (7, c), (7, d), (7, d), (3, a), (9, c), (None, d)]
+    got = sorted((r["doc_id"] or 0, r["text"]) for r in simhash_dedup.first_of_each_group(docs(spark, rows)).collect())
+    assert got == sorted([(3, a), (0, b), (7, c), (7, d)])
+    assert simhash_dedup.first_of_each_group(docs(spark).limit(0)).count() == 0
+
+
 def test_embeddings_equal_brute_force(spark):
     r = np.random.default_rng(4)
     base = r.normal(size=(20, 16))
