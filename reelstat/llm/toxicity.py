@@ -24,6 +24,7 @@ from reelstat.session import checkpointed
 LEXICON = ["idiot", "moron", "stupid", "loser", "scum", "worthless", "pathetic", "disgusting", "retard", "bastard",
            "dumbass", "dummkopf", "arschloch", "trottel", "abschaum", "connard", "salope", "crétin",
            "imbécile", "estúpid", "imbécil", "gilipollas", "cabrón"]
+PRIOR = 1.0  # log odds that a text with a word of the lexicon is toxic, before any example
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6, 7, 8)  # letters of a stem; whole words count as well
 
@@ -107,7 +108,8 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 12000, voters: int = 15
 
     The gold labels choose the stems that may vote; the classifier learns from the label model's
     probabilities. Only counts of the best stems and the stems found in sampled texts reach the driver.
-    Without toxic examples only the lexicon votes.
+    Without toxic examples only the lexicon votes. Its stems that were not learned count as three texts
+    beside those that have them, so a word without examples still marks a text as toxic.
     """
     sample = bounded_sample(labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic"), sample_rows)
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -121,19 +123,23 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 12000, voters: int = 15
            .orderBy(F.desc("excess"), "stem").limit(vocabulary).toPandas())
     stem_list = list(dict.fromkeys([*top["stem"], *LEXICON]))
     number = {s: i for i, s in enumerate(stem_list)}
-    votes_of = [*range(min(voters, len(top))), *(number[s] for s in LEXICON if number[s] >= voters)]
+    votes_of = [*range(min(voters, len(top))), *(number[s] for s in LEXICON if number[s] >= min(voters, len(top)))]
 
     got = map_texts(sample, ["doc_id", "toxic"], {"x": "array<int>"},
                     lambda texts: [[sorted(number[s] for s in stems(t) & number.keys()) for t in texts]])
     got = got.toPandas().sort_values(["doc_id", "toxic"], kind="stable")
     x = [np.asarray(r, np.int64) for r in got["x"]]
     if not x:
-        return {"weights": dict.fromkeys(LEXICON, 4.0), "bias": -3.0}
+        return {"weights": dict.fromkeys(LEXICON, PRIOR + 3), "bias": -3.0}
     fired = np.zeros((len(x), len(stem_list)), np.float32)
     for i, r in enumerate(x):
         fired[i, r] = 1
     p = label_model(fired[:, votes_of] > 0, got["toxic"].to_numpy(np.float64))
     w, bias = fit_logistic(x, p, len(stem_list))
+    for i in range(len(top), len(stem_list)):
+        found = p[fired[:, i] > 0]
+        share = (3 / (1 + np.exp(-PRIOR)) + found.sum()) / (3 + len(found))
+        w[i] = max(w[i], np.log(share / (1 - share)) - bias)
     return {"weights": {s: float(v) for s, v in zip(stem_list, w) if abs(v) > 1e-4}, "bias": float(bias)}
 
 

@@ -231,6 +231,17 @@ def test_classifiers_learn_and_take_odd_rows(spark):
     assert toxicity.score_toxicity(docs(spark), toxicity.fit_toxicity(rude.limit(0))).where("score < 0.5").count() == len(ODD)
 
 
+def test_lexicon_marks_texts_without_toxic_examples(spark):
+    # made-up texts; the labels hold no toxic text, or only some with a word that the lexicon lacks
+    clean = [(i, words(60, i), 0) for i in range(200)]
+    learned = [(i, f"{t} zarkon" if i % 6 == 0 else t, int(i % 6 == 0)) for i, t, _ in clean]
+    one = [(i, f"{t} idiot" if i == 0 else t, int(i == 0)) for i, t, _ in clean]
+    fresh = docs(spark, [(1, f"{words(30, 900)} you worthless"), (2, f"{words(30, 901)} idiot"), (3, words(30, 902))])
+    for rows in (clean, learned, one):
+        model = toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+        assert {r["doc_id"] for r in toxicity.score_toxicity(fresh, model).where("score >= 0.5").collect()} == {1, 2}
+
+
 def test_languages(spark):
     other = str.maketrans("aeiou", "éyøüw")
     rows = [(i, words(60, i) if i % 2 else words(60, i).translate(other), "k" if i % 2 else "q") for i in range(80)]
