@@ -65,20 +65,20 @@ def block_tables(fingerprint: str, radius: int, blocks: int) -> Column:
 
 
 def within_radius(fingerprints: DataFrame, queries: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
-    """For each distinct fingerprint within ``radius`` bits of a query: the smallest such query id.
+    """All pairs of distinct fingerprints (fingerprint, asked) within ``radius`` bits, asked being a query's.
 
     ``fingerprints`` has the column fingerprint; ``queries`` has query_id and fingerprint. Equal
-    fingerprints are searched once. Returns fingerprint and query_id; others have no row.
+    fingerprints are searched once; joined with both tables, the pairs give every document near every
+    query. Each pair also has query_id and queries: the smallest id and the number of queries with ``asked``.
     """
     keys = lambda column: F.explode(block_tables(column, radius, blocks)).alias("key")
     wanted = (queries.where("fingerprint is not null").groupBy(F.col("fingerprint").alias("asked"))
-              .agg(F.min("query_id").alias("query_id")))
-    wanted = wanted.select("asked", "query_id", keys("asked")).select("asked", "query_id", "key.*")
+              .agg(F.min("query_id").alias("query_id"), F.count(F.lit(1)).alias("queries")))
+    wanted = wanted.select("*", keys("asked")).select("asked", "query_id", "queries", "key.*")
     stored = fingerprints.where("fingerprint is not null").select("fingerprint").distinct()
     stored = stored.select("fingerprint", keys("fingerprint")).select("fingerprint", "key.*")
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("asked"))) <= radius
-    return (stored.join(wanted, ["table", "bits"]).where(near)
-            .groupBy("fingerprint").agg(F.min("query_id").alias("query_id")))
+    return stored.join(wanted, ["table", "bits"]).where(near).select("fingerprint", "asked", "query_id", "queries").distinct()
 
 
 def with_next_document(docs: DataFrame, groups: int) -> DataFrame:
@@ -115,9 +115,9 @@ def fingerprint_edits(docs: DataFrame, radius: int = 3, query_every: int = 50) -
 
     ``docs`` has doc_id and text. Returns doc_id, n_chars, edited_sha256, fingerprint,
     edited_fingerprint, near_edited and near_next (shares of equal bits with the edited text's and
-    the next document's fingerprint), and near_query: the smallest doc_id divisible by
-    ``query_every`` whose fingerprint lies within ``radius`` bits, if any. Null texts count as
-    empty; texts without a term have fingerprint zero. Repeated rows are returned each.
+    the next document's fingerprint), near_query and near_queries: of the documents with a doc_id
+    divisible by ``query_every`` and a fingerprint within ``radius`` bits, the smallest id, if any, and
+    the number. ``within_radius`` lists them all. Null texts count as empty; texts without a term have fingerprint zero. Repeated rows are returned each.
     """
     n, half = F.length("text"), F.expr("length(text) div 2")
     edited = F.concat(F.expr("left(text, length(text) - length(text) div 2)"), F.substring(F.col("next_text"), F.lit(1), half))
@@ -142,12 +142,14 @@ def fingerprint_edits(docs: DataFrame, radius: int = 3, query_every: int = 50) -
     done = checkpointed(both.withColumn("next", F.coalesce(F.lead("fingerprint").over(order), "fingerprint"))
                         .where("not guest"))
     queries = done.where(F.col("doc_id") % query_every == 0).select(F.col("doc_id").alias("query_id"), "fingerprint")
-    near = within_radius(done, queries, radius)
+    near = (within_radius(done, queries, radius).groupBy("fingerprint")
+            .agg(F.min("query_id").alias("near_query"), F.sum("queries").alias("near_queries")))
     return done.join(near, "fingerprint", "left").select(
         "doc_id", "n_chars", "edited_sha256", hex_text(F.col("fingerprint")).alias("fingerprint"),
         hex_text(F.col("edited_fingerprint")).alias("edited_fingerprint"),
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"), F.col("query_id").alias("near_query"))
+        likeness(F.col("fingerprint"), F.col("next")).alias("near_next"), "near_query",
+        F.coalesce("near_queries", F.lit(0)).alias("near_queries"))
 
 
 def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -94,6 +94,17 @@ def test_fingerprints_and_search(spark):
     assert {x["fingerprint"]: x["query_id"] for x in found.collect()} == want
 
 
+def test_search_returns_every_near_query(spark):
+    base = 0x0123456789ABCDEF
+    prints, asked = [base ^ (1 << k) for k in range(0, 60, 7)], [base, base, base ^ 3, base ^ (7 << 40), base ^ (255 << 20)]
+    found = fingerprints.within_radius(spark.createDataFrame([(p,) for p in prints * 2], "fingerprint long"),
+                                       spark.createDataFrame(list(enumerate(asked)), "query_id long, fingerprint long")).collect()
+    want = {(p, a, asked.index(a), asked.count(a)) for p in prints for a in asked if (p ^ a).bit_count() <= 3}
+    assert len(found) == len(want) and set(map(tuple, found)) == want
+    same = fingerprints.fingerprint_edits(docs(spark, [(i, words(50, 1)) for i in (50, 51, 100, 150)])).collect()
+    assert {(r["near_query"], r["near_queries"]) for r in same} == {(50, 3)}
+
+
 def test_next_document_wraps_around(spark):
     rows = spark.createDataFrame([(i * i, str(i)) for i in range(100)], "doc_id long, text string")
     got = fingerprints.with_next_document(rows, 16).where("not guest").collect()
