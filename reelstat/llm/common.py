@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,23 @@ def bounded_sample(labelled: DataFrame, bound: int, doc_id: str = "doc_id") -> D
     return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1_000_000)) < cut)
 
 
+def ranges(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Indices of ranges that have these lengths and end at these places, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+
+
+def byte_groups(batches: Iterator[pa.RecordBatch], column: str, most: int) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that ``column`` holds at most ``most`` bytes in each, or a single row."""
+    for b in batches:
+        sizes = b.column(column).cast(pa.large_binary()).fill_null(b"")
+        ends = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + b.num_rows + 1]
+        start = 0
+        while start < b.num_rows:
+            end = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+            yield b.slice(start, end - start)
+            start = end
+
+
 ARROW = {"double": pa.float64(), "int": pa.int32(), "bigint": pa.int64(), "string": pa.string(),
          "array<int>": pa.list_(pa.int32())}
 
