@@ -18,10 +18,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.llm.common import read
+from reelstat.llm.common import byte_groups, ranges, read
 
 MARK = "▁"  # how vocabularies write a space
-GROUP = 1 << 20  # bytes of distinct words that are split together
+GROUP = 1 << 18  # bytes of distinct words that are split together; a longer word is split by itself
+TEXTS = 1 << 22  # bytes of text that are encoded together
 
 
 def build_trie(pieces: list[tuple[bytes, int]]) -> dict[str, np.ndarray]:
@@ -152,9 +153,30 @@ def split_words(words: list[bytes], v: dict) -> tuple[np.ndarray, np.ndarray]:
     return piece[np.lexsort((-step, word))], np.bincount(word, minlength=len(words))
 
 
-def _spread(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Indices of ranges that have these lengths and end at these places, one range after the other."""
-    return np.arange(lengths.sum()) + np.repeat(ends - np.cumsum(lengths), lengths)
+def split_long_word(word: bytes, v: dict) -> np.ndarray:
+    """Piece ids of one word, as ``split_words`` finds them, with a few bytes of memory for each of its own."""
+    base, check, leaf = (memoryview(v[k]) for k in ("base", "check", "leaf"))
+    scores, unknown, single = v["scores"].tolist(), v["unknown"], v["bytes"].tolist()
+    length, piece = np.zeros(len(word) + 1, np.int32), np.zeros(len(word) + 1, np.int32)
+    open_ends = {0: (0.0, 0, 0)}  # for the next places: the best score, and the last piece's length and id
+    for start in range(len(word) + 1):
+        total, length[start], piece[start] = open_ends.pop(start)
+        state = 0
+        for end in range(start, len(word)):
+            if end == start:
+                open_ends[end + 1] = max(open_ends.get(end + 1, (-np.inf, 0, 0)), (total + unknown, 1, single[word[start]]))
+            there = base[state] + word[end]
+            if check[there] != state:
+                break
+            state = there
+            if leaf[state] >= 0:
+                found = (total + scores[leaf[state]], end + 1 - start, leaf[state])
+                open_ends[end + 1] = max(open_ends.get(end + 1, found), found)
+    ids, at = [], len(word)
+    while at:
+        ids.append(piece[at])
+        at -= length[at]
+    return np.array(ids[::-1], np.int64)
 
 
 WORDS = re.compile(rb" *[^ ]+| +")
@@ -169,16 +191,21 @@ def encode(texts: list[str], v: dict) -> tuple[np.ndarray, np.ndarray]:
         used += [known.setdefault(w, len(known)) for w in found]
         sizes.append(len(found))
     words, parts, start, size = list(known), [], 0, 0
-    for i, w in enumerate(words):
+    for i, w in enumerate([*words, b""]):
         size += len(w)
-        if size > GROUP or i == len(words) - 1:
-            parts.append(split_words(words[start:i + 1], v))
+        if size > GROUP or i == len(words):
+            if start < i:
+                parts.append(split_words(words[start:i], v))
+            start, size = i, len(w)
+        if len(w) > GROUP:
+            ids = split_long_word(w, v)
+            parts.append((ids, np.array([len(ids)])))
             start, size = i + 1, 0
     if not parts:
         return np.zeros(0, np.int32), np.zeros(len(texts), np.int64)
     pieces, lengths = (np.concatenate(x) for x in zip(*parts))
     used = np.array(used, np.int64)
-    taken = pieces[_spread(lengths[used], np.cumsum(lengths)[used])].astype(np.int32)
+    taken = pieces[ranges(lengths[used], np.cumsum(lengths)[used])].astype(np.int32)
     before = np.concatenate([[0], np.cumsum(lengths[used])])
     return taken, np.diff(before[np.concatenate([[0], np.cumsum(sizes)])])
 
@@ -186,19 +213,11 @@ def encode(texts: list[str], v: dict) -> tuple[np.ndarray, np.ndarray]:
 def decode(ids: np.ndarray, counts: np.ndarray, v: dict) -> list[str]:
     """Texts of piece ids; the inverse of ``encode``."""
     sizes = np.diff(v["ends"], prepend=0)[ids]
-    raw = v["text"][_spread(sizes, v["ends"][ids])].tobytes()
+    raw = v["text"][ranges(sizes, v["ends"][ids])].tobytes()
     cuts = np.concatenate([[0], np.cumsum(sizes)])[np.concatenate([[0], np.cumsum(counts)])].tolist()
     return [raw[a + 1:b].decode("utf-8", "surrogatepass") for a, b in zip(cuts[:-1], cuts[1:])]
 
 
-def _groups(batches: Iterator[pa.RecordBatch], column: str, most: int = 1 << 22) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds few bytes in each, whatever the number of rows."""
-    for b in batches:
-        sizes = b.column(column).nbytes / max(1, b.num_rows)
-        step = max(1, int(most / max(1.0, sizes)))
-        yield from (b.slice(i, step) for i in range(0, b.num_rows, step))
-
-
 @cache
 def _vocabulary(model_file: str) -> dict:
     return load_vocabulary(model_file)
@@ -213,26 +232,33 @@ def encode_texts(docs: DataFrame, model_file: str, keep: list[str] | None = None
     shared = docs.sparkSession.sparkContext.broadcast(_vocabulary(model_file))  # as large as the vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _groups(batches, "whole text"):
+        for b in byte_groups(batches, "whole text", TEXTS):
             texts = b.column("whole text").to_pylist()
             ids, counts = encode([t or "" for t in texts], shared.value)
-            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()),
-                                             mask=pa.array([t is None for t in texts]))
-            yield pa.RecordBatch.from_arrays([*b.columns[:-1], lists], names=[*keep, "pieces"])
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], _piece_lists(texts, ids, counts)], names=[*keep, "pieces"])
 
     rows = docs.select(*keep, F.col("text").alias("whole text"))
     types = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.select(*keep).schema]
     return rows.mapInArrow(run, ", ".join([*types, "pieces array<int>"]))
 
 
+def _few_pieces(b: pa.RecordBatch, most: int = 1 << 20) -> Iterator[pa.RecordBatch]:
+    """The batch cut where ``most`` more pieces are reached."""
+    ends = np.asarray(b.column("all pieces").offsets)
+    start = 0
+    while start < b.num_rows:
+        end = max(start + 1, int(np.searchsorted(ends, ends[start] + most, "right")) - 1)
+        yield b.slice(start, end - start)
+        start = end
+
+
 def decode_texts(encoded: DataFrame, model_file: str, keep: list[str] | None = None) -> DataFrame:
     """Add ``decoded``, the text that ``pieces`` stand for, to the columns ``keep`` (doc_id) of ``encoded``."""
     keep = keep or ["doc_id"]
     shared = encoded.sparkSession.sparkContext.broadcast(_vocabulary(model_file))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in _groups(batches, "all pieces"):
+        for b in (part for whole in batches for part in _few_pieces(whole)):
             lists = b.column("all pieces")
             counts = np.diff(np.asarray(lists.offsets))
             texts = decode(np.asarray(lists.flatten()), np.where(np.asarray(lists.is_valid()), counts, 0), shared.value)
@@ -244,11 +270,29 @@ def decode_texts(encoded: DataFrame, model_file: str, keep: list[str] | None = N
     return rows.mapInArrow(run, ", ".join([*types, "decoded string"]))
 
 
+def _piece_lists(texts: list[str | None], ids: np.ndarray, counts: np.ndarray) -> pa.ListArray:
+    offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()), mask=pa.array([t is None for t in texts]))
+
+
 def encode_and_check(docs: DataFrame, model_file: str) -> DataFrame:
-    """Return doc_id, pieces, n_pieces and exact: whether decoding the pieces gives the text again."""
-    both = decode_texts(encode_texts(docs, model_file, ["doc_id", "text"]), model_file, ["doc_id", "text", "pieces"])
-    return both.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"),
-                       F.col("decoded").eqNullSafe(F.col("text")).alias("exact"))
+    """Return doc_id, pieces, n_pieces and exact: whether decoding the pieces gives the text again.
+
+    Texts are encoded and decoded in one go. Null texts have null pieces and count as exact; repeated rows stay.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(_vocabulary(model_file))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in byte_groups(batches, "text", TEXTS):
+            texts = b.column("text").to_pylist()
+            ids, counts = encode([t or "" for t in texts], shared.value)
+            exact = [(t or "") == back for t, back in zip(texts, decode(ids, counts, shared.value))]
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), _piece_lists(texts, ids, counts), pa.array(exact)],
+                                             names=["doc_id", "pieces", "exact"])
+
+    doc_id = docs.schema["doc_id"].dataType.simpleString()
+    encoded = docs.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_id}, pieces array<int>, exact boolean")
+    return encoded.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), "exact")
 
 
 def default_model() -> str:
