@@ -32,8 +32,8 @@ def bounded_sample(labelled: DataFrame, bound: int, doc_id: str = "doc_id") -> D
     n = labelled.count()
     if n <= bound:
         return labelled
-    cut = int(bound / n * 1_000_000)
-    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(1_000_000)) < cut)
+    size = 1 << 50  # fine enough for a few rows of any table
+    return labelled.where(F.pmod(F.xxhash64(F.lit("sample"), F.col(doc_id)), F.lit(size)) < F.lit(bound * size // n))
 
 
 def ranges(lengths: np.ndarray, ends: np.ndarray) -> np.ndarray:

@@ -41,6 +41,7 @@ def ngram_hashes(text: str | None) -> Iterator[np.ndarray]:
             continue
         kept = letter | np.concatenate([[True], letter[:-1]])  # one space for each run of other characters
         codes = np.concatenate([[0], np.where(letter, codes, 0)[kept], [0]]).astype(np.uint64)
+        codes = np.append(codes, np.zeros(max(0, N - len(codes)), np.uint64))  # a single letter fills an n-gram, too
         h = np.zeros(max(0, len(codes) - N + 1), np.uint64)
         for i in range(N):
             h = (h ^ codes[i:i + len(h)]) * MIX
