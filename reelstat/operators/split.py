@@ -6,15 +6,14 @@ Their distinct values b1 < ... < bk are break points: stratum 1 is [b1, b2], str
 ``'<seed>:<rep>:<key>'`` (ties by key) are held out, so a draw depends only on the row keys,
 never on row order or partitioning.
 
-A window ranking each stratum would put a quarter of the table in one task. Instead the
-k-th smallest hash of every (repeat, stratum) is found by counting rows per hash prefix (a
-partial aggregate with at most 4,096 groups per stratum and repeat), narrowing to the
-prefix that holds the k-th row, and repeating on the next hex digits until few rows remain.
-The hold-out is then a comparison of each row's (hash, key) with its stratum's threshold,
-taken from a broadcast table of one row per (repeat, stratum).
-
-Several repeats are drawn in one pass: each input row is expanded in memory to one row per
-repeat, so the table is scanned once for all of them.
+A window ranking each stratum would put a quarter of the table in one task. Instead the rows are hashed
+once, and only hashes small enough to be drawn are kept: their share is p plus a margin that chance
+doesn't exceed. Among these the k-th smallest hash of every (repeat, stratum) is found by counting rows per
+hash prefix, narrowing to the prefix that holds the k-th row, and repeating on the next hex digits until
+few rows remain. The hold-out is then a comparison with that threshold, taken from a broadcast table of one
+row per (repeat, stratum).
+
+Several repeats are drawn in the same pass, each of which leaves its drawable rows only.
 """
 
 from __future__ import annotations
@@ -116,57 +115,91 @@ def _kth_smallest(staged: DataFrame, wanted: dict[tuple[int, int], int], key: st
     return result
 
 
-def holdout_flags(df: DataFrame, key: str = "row_id", value: str = "rating", p: float = 0.1,
-                  seed: int = 1, rep: int = 0, reps: list[int] | None = None,
-                  breaks: list[float] | None = None, sizes: dict[int, int] | None = None,
-                  flag: str = "held_out") -> DataFrame:
+MARGINS = [8.0, 1000.0, math.inf]  # standard deviations above the expected hash; later ones if the first is too low
+
+
+def _limits(sizes: dict[int, int], p: float, margin: float) -> Column:
+    """For each stratum, a hash that its ``ceil(n * p)``-th smallest one doesn't reach."""
+    out = F.lit("g")  # above all hex digits
+    for stratum, n in sizes.items():
+        k = math.ceil(n * float(p))
+        share = (k + margin * math.sqrt(k + 1)) / n
+        if share < 1:
+            out = F.when(F.col("_stratum") == stratum, f"{int(share * 16 ** 8):08x}").otherwise(out)
+    return out
+
+
+def _thresholds(drawable: DataFrame, reps: list[int], sizes: dict[int, int], p: float, key: str) -> DataFrame | None:
+    """The last hash and key that each (repeat, stratum) holds out; None if ``drawable`` lacks rows that belong to it."""
+    # Sizes are doubles on purpose: ceil(n * 0.1) must be taken in binary floating point.
+    wanted = {(r, s): int(math.ceil(n * float(p))) for r in reps for s, n in sizes.items()}
+    found = _kth_smallest(drawable.select("_rep", "_stratum", "_h", key), wanted, key)
+    if len(found) < sum(k > 0 for k in wanted.values()):
+        return None
+    return literal_table(drawable.sparkSession, [(r, s, h, k) for (r, s), (h, k) in found.items()],
+                         "_rep int, _stratum int, _th string, _tk bigint")
+
+
+def _below_threshold(key: str) -> Column:
+    return (F.col("_h") < F.col("_th")) | ((F.col("_h") == F.col("_th")) & (F.col(key) <= F.col("_tk")))
+
+
+def holdout_flags(df: DataFrame, key: str = "row_id", value: str = "rating", p: float = 0.1, seed: int = 1, rep: int = 0,
+                  breaks: list[float] | None = None, flag: str = "held_out") -> DataFrame:
     """``df`` (rows with non-null ``value``) with boolean ``flag`` marking the hold-out.
 
-    With ``reps`` the result has one row per input row and repeat, with column ``rep``.
-    ``breaks`` and ``sizes`` (rows per stratum) may be passed when several draws share one
-    input, so they are computed once.
+    The rows are saved with the hashes that may be drawn, so each is hashed once.
     """
-    spark = df.sparkSession
-    if breaks is None:
-        breaks = rating_breaks(df, value)
-    if sizes is None:
-        sizes = stratum_sizes(df, breaks, value)
+    breaks = rating_breaks(df, value) if breaks is None else breaks
+    sizes = stratum_sizes(df, breaks, value)
+    staged = df.withColumns({"_stratum": stratum_of(value, breaks), "_rep": F.lit(int(rep))})
+    for margin in MARGINS:
+        low = F.filter(F.array(hold_out_hash(seed, "_rep", key)), lambda h: h < _limits(sizes, p, margin))
+        hashed = saved(staged.withColumn("_h", F.get(low, F.lit(0))), "hashed-rows")
+        table = _thresholds(hashed.where("_h is not null"), [int(rep)], sizes, p, key)
+        if table is not None:
+            break
+    # One row per stratum: a broadcast of proven small size.
+    joined = hashed.join(F.broadcast(table), ["_rep", "_stratum"], "left")
+    return joined.withColumn(flag, F.coalesce(_below_threshold(key), F.lit(False))).select(*df.columns, flag)
+
+
+def drawn_rows(df: DataFrame, reps: list[int], key: str = "row_id", value: str = "rating", p: float = 0.1, seed: int = 1) -> DataFrame:
+    """The held-out rows of every draw in ``reps``, with column ``rep``; rows that no draw takes are left behind at once."""
+    breaks = rating_breaks(df, value)
+    sizes = stratum_sizes(df, breaks, value)
     staged = df.withColumn("_stratum", stratum_of(value, breaks))
-    rep_values = list(reps) if reps is not None else [rep]
-    if reps is not None:
-        staged = staged.withColumn("_rep", F.explode(F.array(*[F.lit(int(r)) for r in rep_values])))
-    else:
-        staged = staged.withColumn("_rep", F.lit(int(rep)))
-    staged = staged.withColumn("_h", hold_out_hash(seed, "_rep", key))
-    # Sizes are doubles on purpose: ceil(n * 0.1) must be taken in binary floating point.
-    wanted = {(r, s): int(math.ceil(n * float(p))) for r in rep_values for s, n in sizes.items()}
-    thresholds = _kth_smallest(staged.select("_rep", "_stratum", "_h", key), wanted, key)
-    table = literal_table(spark, [(r, s, h, k) for (r, s), (h, k) in thresholds.items()],
-                          "_rep int, _stratum int, _th string, _tk bigint")
+    hashes = F.array(*[F.struct(F.lit(int(r)).alias("_rep"), hold_out_hash(seed, int(r), key).alias("_h")) for r in reps])
+    for margin in MARGINS:
+        drawable = saved(staged.select("*", F.inline(hashes)).where(F.col("_h") < _limits(sizes, p, margin)), "drawable-rows")
+        table = _thresholds(drawable, [int(r) for r in reps], sizes, p, key)
+        if table is not None:
+            break
     # One row per (repeat, stratum): a broadcast of proven small size.
-    joined = staged.join(F.broadcast(table), ["_rep", "_stratum"], "left")
-    held = F.coalesce((F.col("_h") < F.col("_th")) | ((F.col("_h") == F.col("_th")) & (F.col(key) <= F.col("_tk"))),
-                      F.lit(False))
-    out = joined.withColumn(flag, held).drop("_stratum", "_h", "_th", "_tk")
-    if reps is not None:
-        return out.withColumnRenamed("_rep", "rep")
-    return out.drop("_rep")
-
-
-def cold_start_reasons(flags: DataFrame, user: str = "user_id", item: str = "movie_id",
-                       held: str = "held_out", by: list[str] | None = None) -> DataFrame:
-    """Held-out rows with ``user_seen`` / ``item_seen``: whether the user and the item
-    occur in a row of the same draw that is not held out. One pass against the original
-    train rows. ``by`` names the draw columns (e.g. ``rep``).
-
-    Only held-out rows meet the two per-key flags. Both flag tables are saved first, so a small
-    one is broadcast and the partition of a hot key can be split.
+    joined = drawable.join(F.broadcast(table), ["_rep", "_stratum"]).where(_below_threshold(key))
+    return joined.select(F.col("_rep").alias("rep"), *df.columns)
+
+
+def with_seen(held: DataFrame, rows: DataFrame, user: str = "user_id", item: str = "movie_id", by: list[str] | None = None) -> DataFrame:
+    """``held`` with ``user_seen`` / ``item_seen``: whether user and item have a row that the same draw doesn't hold out.
+
+    They have one if ``rows``, of which ``held`` was drawn, has more rows of them than the draw. So the
+    rows are counted once for all draws. ``by`` names the draw columns (e.g. ``rep``). The flags are saved before
+    the join, so a small table is broadcast and the partition of a hot key can be split.
     """
     by = list(by or [])
-    seen = ~F.col(held)
-    users = saved(flags.groupBy(*by, user).agg(F.bool_or(seen).alias("user_seen")), "users-seen")
-    items = saved(flags.groupBy(*by, item).agg(F.bool_or(seen).alias("item_seen")), "items-seen")
-    return flags.where(F.col(held)).join(users, by + [user], "left").join(items, by + [item], "left")
+    out = held
+    for column, name in ((user, "user_seen"), (item, "item_seen")):
+        drawn = held.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_held"))
+        every = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_all"))
+        seen = saved(drawn.join(every, column).select(*by, column, (F.col("_all") > F.col("_held")).alias(name)), "keys-seen")
+        out = out.join(seen, by + [column], "left")
+    return out
+
+
+def cold_start_reasons(flags: DataFrame, user: str = "user_id", item: str = "movie_id", held: str = "held_out") -> DataFrame:
+    """The held-out rows of ``flags`` with ``user_seen`` and ``item_seen``, both against the original train rows."""
+    return with_seen(flags.where(F.col(held)), flags, user, item)
 
 
 def repair_reason(user_seen: str = "user_seen", item_seen: str = "item_seen") -> Column:
@@ -182,7 +215,7 @@ def split_with_repair(df: DataFrame, key: str = "row_id", user: str = "user_id",
     Rows that are not held out keep their partitions untouched; only held-out rows meet
     the per-key flags, so the shuffle is about p of the table plus two partial aggregates.
     """
-    flags = saved(holdout_flags(df, key=key, value=value, p=p, seed=seed, rep=rep, breaks=breaks), "held-out")
+    flags = holdout_flags(df, key=key, value=value, p=p, seed=seed, rep=rep, breaks=breaks)
     kept = flags.where(~F.col("held_out")).withColumn(flag, F.lit(False))
     checked = cold_start_reasons(flags, user, item)
     tested = checked.withColumn(flag, F.col("user_seen") & F.col("item_seen")).drop("user_seen", "item_seen")

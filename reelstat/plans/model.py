@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import genre_tokens, literal_table, utc_year
 from reelstat.operators import bias_model as bm
-from reelstat.operators.split import (cold_start_reasons, holdout_flags, rating_breaks, repair_reason,
-                                      split_with_repair, stratum_sizes)
+from reelstat.operators.split import cold_start_reasons, drawn_rows, holdout_flags, repair_reason, split_with_repair, with_seen
 from reelstat.plans.common import load, publish, rated
 from reelstat.session import checkpointed, finished, saved, scratch_dir, written_once
 
@@ -89,10 +88,23 @@ def _validation(split: DataFrame) -> DataFrame:
 
 # -- the model at lambda 4.775 -------------------------------------------------------------------
 
+def _mean_and_validation(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The mean training rating in one row (mu, n_train), and the validation rows.
+
+    What is left of the log's sum and count without the validation rows belongs to the training rows, so
+    only the held-out tenth is written.
+    """
+    rows = rated(load(spark, data_dir)[0]).select(*MODEL_COLUMNS)
+    held = with_seen(drawn_rows(rows, [0], p=HOLDOUT_P, seed=SEED), rows)
+    valid = saved(held.where("user_seen and item_seen"), "validation")
+    sums = [t.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("rating"), F.lit(0.0)).alias("s")).first() for t in (rows, valid)]
+    n = sums[0]["n"] - sums[1]["n"]
+    return literal_table(spark, [((sums[0]["s"] - sums[1]["s"]) / n if n else None, n)], "mu double, n_train bigint"), valid
+
+
 def global_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean training rating (mu) and the number of training rows."""
-    train = _train(model_split(spark, data_dir))
-    return train.agg(F.avg("rating").alias("mu"), F.count("*").alias("n_train"))
+    return _mean_and_validation(spark, data_dir)[0]
 
 
 def _fit(train: DataFrame, lam: float = bm.DEFAULT_LAMBDA) -> bm.BiasModel:
@@ -127,10 +139,10 @@ def validation_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def naive_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
     """RMSE of always predicting the training mean."""
-    split = model_split(spark, data_dir)
-    mu, _ = bm.global_mean(_train(split))
-    err = F.col("rating") - F.lit(mu)
-    return _validation(split).agg(F.lit(mu).alias("mu"), F.sqrt(F.avg(err * err)).alias("rmse"))
+    mean, valid = _mean_and_validation(spark, data_dir)
+    mu = F.lit(mean.first()["mu"])
+    err = F.col("rating") - mu
+    return valid.agg(mu.alias("mu"), F.sqrt(F.avg(err * err)).alias("rmse"))
 
 
 def lambda_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,27 +175,21 @@ def residual_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
 class RepeatedHoldouts:
     """Ten stratified 10% draws inside the training rows, each repaired for cold starts.
 
-    All draws run in one plan with ``rep`` as a column: the training rows are scanned once
-    and expanded in memory to one row per draw, the strata (the same for every draw) are
-    computed once, and the model aggregates group by ``rep`` as well.
+    All draws run in one plan with ``rep`` as a column: the training rows are scanned and hashed
+    once, only the rows that a draw takes go on, and the model aggregates group by ``rep`` as well.
     """
 
     def __init__(self, train: DataFrame, reps: list[int] | None = None, seed: int = SEED, p: float = HOLDOUT_P):
         self.train = train.select(*MODEL_COLUMNS)
-        self.reps = list(reps or range(1, REPEATS + 1))
-        self.breaks = rating_breaks(self.train)
-        self.sizes = stratum_sizes(self.train, self.breaks)
-        self.flags = holdout_flags(self.train, p=p, seed=seed, reps=self.reps, breaks=self.breaks, sizes=self.sizes)
-        self.checked = cold_start_reasons(self.flags, by=["rep"])
+        self.drawn = drawn_rows(self.train, list(reps or range(1, REPEATS + 1)), p=p, seed=seed)
         self._held = None
 
     def held_rows(self) -> DataFrame:
         """Held-out rows of every draw with ``in_test``; about one training table in size,
-        checkpointed so the hashes and flags are computed once."""
+        checkpointed so the flags are computed once."""
         if self._held is None:
-            self._held = checkpointed(self.checked.select(
-                F.col("rep").cast("int").alias("rep"), *MODEL_COLUMNS,
-                (F.col("user_seen") & F.col("item_seen")).alias("in_test")))
+            self._held = checkpointed(with_seen(self.drawn, self.train, by=["rep"]).select(
+                "rep", *MODEL_COLUMNS, (F.col("user_seen") & F.col("item_seen")).alias("in_test")))
         return self._held
 
     def held(self) -> DataFrame:
