@@ -5,12 +5,12 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.plans.common import publish
 from reelstat.session import finished, scratch_dir, written_once
-from reelstat.sources.archives import archive_lines
+from reelstat.sources.archives import archive_lines, archive_texts, unreadable_archives
 from reelstat.sources.lines import (classify_movie_lines, classify_rating_lines, quarantined_lines,
                                     valid_movie_rows, valid_rating_rows)
 from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings, read_table
@@ -19,15 +19,60 @@ SECONDS_PER_DAY = 86400.0
 LATE_DAYS = 30
 
 
-def scan_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every text line of the landed exports, zipped or plain, with its file, archive member and number."""
-    return archive_lines(read_table(spark, data_dir, "landed_files"))
+RATING_TEXT, MOVIE_TEXT = "ratings.dat", "movies.dat"  # the texts of an export that hold data
+
+
+def text_name() -> Column:
+    """The name of a line's text, without folders: of its archive member, or of the file itself."""
+    return F.substring_index(F.when(F.col("member") == "", F.col("file")).otherwise(F.col("member")), "/", -1)
+
+
+def report_files(files: DataFrame) -> DataFrame:
+    """One row per exported file (file, file_time, content): file, is_archive, readable and counts of its texts and lines.
+
+    Texts named ratings.dat and movies.dat are validated line by line; lines of other texts count in
+    n_lines only. All counts of an unreadable archive are 0.
+    """
+    kinds = files.select("file", "file_time", F.coalesce(F.substring("content", 1, 2) == F.lit(b"PK"), F.lit(False)).alias("is_archive"))
+    # what each line is takes one pass; both kinds of lines are judged by the same rules as at import
+    lines = archive_lines(files).withColumn("name", text_name()).join(kinds, "file")
+    lines = lines.withColumn("kind", F.when(F.col("name") == RATING_TEXT, "rating").when(F.col("name") == MOVIE_TEXT, "movie"))
+    ratings = classify_rating_lines(lines.where("kind = 'rating'")).select("file", F.lit("rating").alias("kind"), "reason")
+    movies = classify_movie_lines(lines.where("kind = 'movie'")).select("file", F.lit("movie").alias("kind"), "reason")
+    others = lines.where("kind is null").select("file", "kind", F.lit(None).cast("string").alias("reason"))
+    valid = F.col("reason").isNull()
+    counts = ratings.unionByName(movies).unionByName(others).groupBy("file").agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_if((F.col("kind") == "rating") & valid).alias("n_ratings"),
+        F.count_if((F.col("kind") == "movie") & valid).alias("n_movies"), F.count("reason").alias("n_rejected"))
+    read = kinds.join(unreadable_archives(files), "file", "left").join(archive_texts(files), "file", "left").join(counts, "file", "left")
+    return read.select("file", "is_archive", F.col("problem").isNull().alias("readable"),
+                       *[F.coalesce(c, F.lit(0).cast("long")).alias(c) for c in ("n_texts", "n_lines", "n_ratings", "n_movies", "n_rejected")])
+
+
+def scan_archive_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every text line of the landed exports, zipped or plain, with its file, archive member and number.
+
+    Archives that can't be read are reported, with the problem, in ``out_dir/unreadable``.
+    """
+    files = read_table(spark, data_dir, "landed_files")
+    publish(unreadable_archives(files), "unreadable", os.path.join(out_dir or scratch_dir(spark, "archive-scan"), "unreadable"))
+    return archive_lines(files)
+
+
+def _write_typed(classified: DataFrame, rows: DataFrame, name: str, out_dir: str | None) -> DataFrame:
+    """Write typed rows to ``out_dir/rows`` and rejected lines to ``out_dir/quarantine``; return the rows."""
+    out_dir = out_dir or scratch_dir(rows.sparkSession, name)
+    publish(quarantined_lines(classified), "quarantine", os.path.join(out_dir, "quarantine"))
+    return publish(rows, name, os.path.join(out_dir, "rows"))
 
 
 def ingest_rating_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Valid rating lines as a table of typed rows (file, line_no, user_id, movie_id, rating, ts)."""
-    rows = valid_rating_rows(classify_rating_lines(read_rating_lines(spark, data_dir)))
-    return publish(rows, "typed-ratings", out_dir)
+    """Valid rating lines as typed rows (file, line_no, user_id, movie_id, rating, ts).
+
+    Writes the tables ``rows`` and ``quarantine`` below ``out_dir``.
+    """
+    classified = classify_rating_lines(read_rating_lines(spark, data_dir))
+    return _write_typed(classified, valid_rating_rows(classified), "typed-ratings", out_dir)
 
 
 def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +80,18 @@ def quarantine_rating_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantined_lines(classify_rating_lines(read_rating_lines(spark, data_dir)))
 
 
+def landed_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every landed export whether it could be read, and how many of its lines were accepted or rejected."""
+    return report_files(read_table(spark, data_dir, "landed_files"))
+
+
 def ingest_movie_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Catalogue update lines as a table, parsed with the three-field rule, usable ids only."""
-    rows = valid_movie_rows(classify_movie_lines(read_movie_lines(spark, data_dir)))
-    return publish(rows, "typed-movies", out_dir)
+    """Catalogue update lines as typed rows, parsed with the three-field rule, usable ids only.
+
+    Writes the tables ``rows`` and ``quarantine`` below ``out_dir``.
+    """
+    classified = classify_movie_lines(read_movie_lines(spark, data_dir))
+    return _write_typed(classified, valid_movie_rows(classified), "typed-movies", out_dir)
 
 
 def quarantine_movie_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reelstat.operators import bias_model as bm
 from reelstat.plans.common import load, publish, rated
-from reelstat.plans.ingest import append_rating_drops_job, merge_catalog
+from reelstat.plans.ingest import MOVIE_TEXT, RATING_TEXT, append_rating_drops_job, merge_catalog, text_name
 from reelstat.plans.quality import CONTENT
 from reelstat.session import saved, scratch_dir
 from reelstat.sources.archives import archive_lines, unreadable_archives
@@ -18,8 +18,6 @@ from reelstat.sources.lines import (classify_movie_lines, classify_rating_lines,
                                     valid_rating_rows)
 from reelstat.sources.tables import read_movie_lines, read_rating_lines, read_table
 
-RATING_TEXT, MOVIE_TEXT = "ratings.dat", "movies.dat"
-
 
 def import_archives(files: DataFrame, out_dir: str) -> DataFrame:
     """Import exported files (file, file_time, content), zipped or plain; returns the joined rating table.
@@ -30,8 +28,7 @@ def import_archives(files: DataFrame, out_dir: str) -> DataFrame:
     ``movies``, and ``rating_titles``, the result.
     """
     publish(unreadable_archives(files), "unreadable", os.path.join(out_dir, "unreadable"))
-    name = F.substring_index(F.when(F.col("member") == "", F.col("file")).otherwise(F.col("member")), "/", -1)
-    lines = saved(archive_lines(files).withColumn("name", name).where(F.col("name").isin(RATING_TEXT, MOVIE_TEXT))
+    lines = saved(archive_lines(files).withColumn("name", text_name()).where(F.col("name").isin(RATING_TEXT, MOVIE_TEXT))
                   .join(files.select("file", "file_time"), "file"), "export-lines")
     # a line's origin is its file and member together
     lines = lines.withColumn("file", F.struct("file", "member"))

@@ -62,6 +62,15 @@ def archive_lines(files: DataFrame, any_line_end: bool = True) -> DataFrame:
     return files.select("file", "content").mapInPandas(explode, "file string, member string, line_no bigint, line string")
 
 
+def archive_texts(files: DataFrame) -> DataFrame:
+    """How many texts each of ``files`` (file, content) holds: file, n_texts. A plain file is one text, an unreadable archive none."""
+    def count(batches):
+        for batch in batches:
+            yield pd.DataFrame({"file": batch["file"], "n_texts": [sum(1 for _ in _texts(bytes(c or b""))) for c in batch["content"]]})
+
+    return files.select("file", "content").mapInPandas(count, "file string, n_texts bigint")
+
+
 def unreadable_archives(files: DataFrame) -> DataFrame:
     """The zip archives among ``files`` (file, content) that can't be read whole: file, problem."""
     def check(batches):

@@ -14,6 +14,7 @@ from reelstat.operators.loess import fit_points, loess
 from reelstat.operators.moments import first_seen_mode, shape_columns
 from reelstat.operators.quantiles import exact_quantiles
 from reelstat.operators.ranking import global_rank
+from reelstat.operators.bitmaps import count_ids, id_bitmaps, merge_bitmaps, trailing_bitmaps
 from reelstat.operators.split import cold_start_reasons, holdout_flags, split_with_repair
 from reelstat.sources.lines import classify_movie_lines, classify_rating_lines, valid_movie_rows
 
@@ -197,3 +198,13 @@ def test_global_rank_is_dense_and_ordered(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 500))
     assert [(r["n"], r["user_id"]) for r in got] == want
+
+
+def test_bitmaps_of_parts_merge_to_those_of_the_whole(spark):
+    rows = spark.createDataFrame([(d, u) for d in range(0, 50, 3) for u in (1, d, d * 40_000, -d)], "day int, user_id long")
+    late = spark.createDataFrame([(3, 1), (3, 777), (90, 5)], "day int, user_id long")
+    merged = merge_bitmaps(id_bitmaps(rows, "day", "user_id"), id_bitmaps(late, "day", "user_id"))
+    seen = {tuple(r) for r in rows.union(late).collect()}
+    for days in (1, 2, 5, 13):
+        got = {r["day"]: r["n"] for r in count_ids(trailing_bitmaps(merged, "day", days), "day", "n").collect()}
+        assert got == {d: len(users) for d in range(0, 120) if (users := {u for e, u in seen if d - days < e <= d})}
