@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelstat.operators.quantiles import exact_quantiles
+from reelstat.operators.quantiles import quantiles_from, sketch
 from reelstat.plans.common import load
 from reelstat.plans.model import split_rows
 from reelstat.session import saved
@@ -17,27 +17,26 @@ PROFILE_SCHEMA = ("column_name string, spark_type string, n_non_null bigint, n_n
 def profile_columns(df: DataFrame) -> DataFrame:
     """One row per column: type name, null counts, distinct count, min/quartiles/mean/max.
 
-    Counts, extremes and means come from one aggregate over all columns; distinct values are counted
-    column by column, which never multiplies the rows. Quartiles use the
-    bucket-narrowing exact selection, so ids and timestamps with millions of distinct values
-    never sit in one aggregation buffer.
+    Counts, extremes, means and a sketch of every column come from one scan, and the exact quartiles from a
+    second one. Distinct values are counted column by column, which never multiplies the rows.
     """
-    spark = df.sparkSession
     aggs = []
     for c in df.columns:
         v = F.col(c)
         aggs += [F.count(v).alias(f"{c}__nn"), F.count_if(v.isNull()).alias(f"{c}__null"),
-                 F.min(v).cast("double").alias(f"{c}__min"),
-                 F.max(v).cast("double").alias(f"{c}__max"), F.avg(v).alias(f"{c}__mean")]
+                 F.min(v).cast("double").alias(f"{c}__min"), F.max(v).cast("double").alias(f"{c}__max"),
+                 F.avg(v).alias(f"{c}__mean"), sketch(c).alias(f"{c}__sketch")]
     head = df.agg(*aggs).collect()[0]
+    quartiles = quantiles_from(df, {c: tuple(head[f"{c}__{name}"] for name in ("sketch", "nn", "min", "max")) for c in df.columns},
+                               [0.25, 0.5, 0.75])
     rows = []
     for field in df.schema.fields:
         c = field.name
-        q = exact_quantiles(df, c, [0.25, 0.5, 0.75])
+        q = quartiles[c]
         rows.append((c, field.dataType.typeName(), int(head[f"{c}__nn"]), int(head[f"{c}__null"]),
-                     df.where(F.col(c).isNotNull()).select(c).distinct().count(), head[f"{c}__min"], q[0.25], q[0.5], head[f"{c}__mean"], q[0.75],
-                     head[f"{c}__max"]))
-    return spark.createDataFrame(rows, PROFILE_SCHEMA)
+                     df.where(F.col(c).isNotNull()).select(c).distinct().count(), head[f"{c}__min"], q[0.25], q[0.5],
+                     head[f"{c}__mean"], q[0.75], head[f"{c}__max"]))
+    return df.sparkSession.createDataFrame(rows, PROFILE_SCHEMA)
 
 
 def profile_ratings_columns(spark: SparkSession, data_dir: str) -> DataFrame:

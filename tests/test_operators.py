@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timezone
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,13 +79,13 @@ def test_moments_and_mode(spark):
     assert row["skewness"] == pytest.approx(-0.466939, abs=1e-6)
     assert row["kurtosis"] == pytest.approx(2.387005, abs=1e-6)
     assert first_seen_mode(df, "rating", "row_id").collect()[0]["mode"] == 4.0
-    assert exact_quantiles(df, "rating", [0.25, 0.5, 0.75]) == {0.25: 2.875, 0.5: 3.5, 0.75: 4.25}
+    assert exact_quantiles(df, ["rating"], [0.25, 0.5, 0.75])["rating"] == {0.25: 2.875, 0.5: 3.5, 0.75: 4.25}
 
 
 def test_exact_quantiles_on_wide_values(spark):
     values = np.random.default_rng(3).integers(0, 10**12, 30000)
     df = spark.createDataFrame([(int(v),) for v in values], "v long")
-    got = exact_quantiles(df, "v", [0.1, 0.5, 0.99])
+    got = exact_quantiles(df, ["v"], [0.1, 0.5, 0.99])["v"]
     for p, v in got.items():
         assert v == pytest.approx(float(np.quantile(values.astype(float), p)), rel=1e-12)
 
@@ -208,3 +209,18 @@ def test_bitmaps_of_parts_merge_to_those_of_the_whole(spark):
     for days in (1, 2, 5, 13):
         got = {r["day"]: r["n"] for r in count_ids(trailing_bitmaps(merged, "day", days), "day", "n").collect()}
         assert got == {d: len(users) for d in range(0, 120) if (users := {u for e, u in seen if d - days < e <= d})}
+
+
+def test_quantiles_of_many_columns_equal_sorting(spark):
+    r = np.random.default_rng(4)
+    n = 60_000
+    frame = pd.DataFrame({"wide": r.integers(-10**12, 10**12, n), "few": r.choice([0.5, 3.0, 4.0], n, p=[0.1, 0.3, 0.6]),
+                          "skewed": np.exp(r.normal(0, 8, n)), "same": 7.0})
+    table = spark.createDataFrame(frame).withColumn("none", F.lit(None).cast("double"))
+    table = table.withColumn("gaps", F.when(F.col("wide") % 3 == 0, F.col("wide")))
+    frame["gaps"] = frame["wide"].where(frame["wide"] % 3 == 0)
+    probs = [0.0, 0.25, 0.5, 0.9999, 1.0]
+    got = exact_quantiles(table, table.columns, probs)
+    assert got.pop("none") == dict.fromkeys(probs)
+    for column, found in got.items():
+        assert list(found.values()) == pytest.approx(frame[column].quantile(probs).tolist(), rel=1e-12)
