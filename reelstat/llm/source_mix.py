@@ -128,7 +128,7 @@ def take_documents(docs: DataFrame, weights: list[int] | None = None, most_repea
     times = (sized.withColumn("end", F.sum("size").over(order)).join(parts, ["source_key", "shard"])
              .select(F.col("doc_id").alias("taken_id"), "version", (rounds + last_round).cast("int").alias("times")).where("times > 0"))
     return (keyed.join(times, keyed["doc_id"].eqNullSafe(times["taken_id"]) & (keyed["mix version"] == times["version"]))
-            .withColumn("times", F.explode(F.sequence(F.lit(1), "times"))).select(*[keyed[c] for c in docs.columns]))
+            .withColumn("mix round", F.explode(F.sequence(F.lit(1), times["times"]))).select(*[keyed[c] for c in docs.columns]))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from reelstat.llm import common, languages, likelihood, manifest, token_alignment, tokens
+from reelstat.llm import common, languages, likelihood, line_dedup, manifest, source_mix, token_alignment, tokens
 from tests.llm.test_operators import ODD, docs, words
 
 TEXTS = ["The cat's  hat, 12,345 naïve 😀 words\n\n and  more ", " x", "a ▁ b", "<s> </s> <|endoftext|>", "tab\there and　there",
@@ -200,3 +200,28 @@ def test_one_letter_has_a_language(spark):
     asked = docs(spark, [(1, "a"), (2, "中"), (3, "1 2"), (4, None), (5, "A.")])
     assert {r["doc_id"]: r["lang_pred"] for r in languages.identify_languages(asked, model).collect()} == {
         1: "x", 2: "y", 3: "und", 4: "und", 5: "x"}
+
+
+def test_patience_blocks_and_runs_find_all_common_passages():
+    r = np.random.default_rng(8)
+    for _ in range(300):
+        a, b = ([bytes([c]) * 16 for c in r.integers(0, r.integers(2, 30), n)] for n in r.integers(1, 25, 2))
+        for start, end in line_dedup.patience_blocks(a, b):
+            assert any(a[i:i + end - start] == b[start:end] for i in range(len(a)))
+        count = lambda lines: np.array([1 + line[0] % 3 for line in lines])
+        got = line_dedup.aligned_lines((b"".join(a), count(a)), (b"".join(b), count(b)), 6)
+        want = np.zeros(len(b), bool)
+        for i in range(len(b)):
+            for j in range(i + 1, len(b) + 1):
+                if count(b[i:j]).sum() >= 6 and any(a[k:k + j - i] == b[i:j] for k in range(len(a))):
+                    want[i:j] = True
+        assert got.tolist() == want.tolist()
+
+
+def test_long_repetitive_texts_and_clashing_columns(spark):
+    text = "\n".join(["the same short line of made-up text"] * 80_000)
+    table = spark.createDataFrame([(1, text, "a", -1), (2, text, "a", -1)], "doc_id long, text string, source string, lines_deleted int")
+    got = line_dedup.delete_repeated_lines(table).select("doc_id", "lines_deleted", F.length("text").alias("n")).collect()
+    assert sorted(map(tuple, got)) == [(1, 0, len(text)), (2, 80_000, 0)]
+    few = spark.createDataFrame([(i, words(9, i), "a", i) for i in range(30)], "doc_id long, text string, source string, times int")
+    assert source_mix.take_documents(few).columns == few.columns
