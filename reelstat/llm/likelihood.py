@@ -135,6 +135,21 @@ def count_words(docs: DataFrame, learn: Column) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("known").alias("known")))
 
 
+def commonest(words: DataFrame, most: int) -> DataFrame:
+    """The words used most, by ``n``, at most ``most`` of them.
+
+    Words are taken by classes of similar use, eight for each doubling, so no task has to sort them.
+    """
+    level = F.floor(8 * F.log2("n"))
+    cut, total = math.inf, 0
+    for row in sorted(words.groupBy(level.alias("level")).count().collect(), reverse=True):  # a few hundred classes
+        total += row["count"]
+        if total > most:
+            break
+        cut = row["level"]
+    return words.where(level >= cut)
+
+
 def score_texts(docs: DataFrame, vocabulary: dict, learn: Column, common: int = 1 << 16) -> DataFrame:
     """Return doc_id, n_tokens, n_known, train_tokens, base_score, piece_score and score for every row of ``docs`` (doc_id, text).
 
@@ -167,8 +182,8 @@ def score_texts(docs: DataFrame, vocabulary: dict, learn: Column, common: int =
     by_pieces = F.col("score") + math.log10(new_share)
     learned = F.log10(F.col("known") * ((1 - new_share) / max(1, n_words)))  # null for a word that was not learned
     words = words.withColumn("mixed", F.coalesce(learned + F.log1p(F.pow(F.lit(10.0), by_pieces - learned)) / math.log(10), by_pieces))
-    top = words.orderBy(F.desc("n"), "word").limit(common).toArrow().combine_chunks()
-    shared = spark.sparkContext.broadcast((  # ``common`` rows
+    top = commonest(words, common).toArrow()
+    shared = spark.sparkContext.broadcast((  # at most ``common`` rows
         top.column("word").combine_chunks(), top.column("known").to_numpy(),
         top.column("score").to_numpy(), top.column("mixed").to_numpy()))
 
@@ -180,7 +195,7 @@ def score_texts(docs: DataFrame, vocabulary: dict, learn: Column, common: int =
             place = pc.index_in(split.dictionary, names).fill_null(-1).to_numpy()[split.indices.to_numpy()]
             doc = np.repeat(np.arange(len(sizes)), sizes)
             met = place >= 0
-            sums = [np.bincount(doc[met], v[place[met]], len(sizes)) for v in values]
+            sums = [np.bincount(doc[met], v[place[met]], len(sizes)).astype(np.float64) for v in values]
             left = np.concatenate([[0], np.cumsum(np.bincount(doc[~met], minlength=len(sizes)))]).astype(np.int32)
             rest = pa.ListArray.from_arrays(pa.array(left), split.dictionary.take(split.indices.filter(pa.array(~met))))
             yield pa.RecordBatch.from_arrays([b.column("row"), b.column("doc_id"), pa.array(sizes + 1), *map(pa.array, sums), rest],

@@ -137,7 +137,7 @@ def test_word_probabilities_count_every_split():
     assert sum(map(math.exp, plain.values())) + 256 * math.exp(weights["byte"]) == pytest.approx(1.0)
 
 
-@pytest.mark.parametrize("common_words", [3, 1000])
+@pytest.mark.parametrize("common_words", [0, 30, 1000])
 def test_text_scores_equal_counts_by_hand(spark, common_words):
     rows = [*ODD, *((100 + i, t) for i, t in enumerate(TEXTS))]
     v = tokens.load_vocabulary(tokens.default_model())
