@@ -99,7 +99,8 @@ def merge_catalog_stream(spark: SparkSession, movies: DataFrame, landing_dir: st
 
     Each snapshot keeps the winning (file, line_no) of every movie, and an update replaces a
     row only when it comes later in (file, line_no) order, so the result does not depend on
-    how files are grouped into batches, and replays leave it unchanged.
+    how files are grouped into batches, and replays leave it unchanged. Rejected lines go to
+    ``out_dir/quarantine``, once each, even if their file lands again.
     """
     catalog_dir = os.path.join(out_dir, "catalog")
     base_dir = os.path.join(catalog_dir, "batch=-1")
@@ -110,7 +111,8 @@ def merge_catalog_stream(spark: SparkSession, movies: DataFrame, landing_dir: st
 
     def each(batch: DataFrame, batch_id: int) -> None:
         classified = classify_movie_lines(batch).cache()
-        sinks.write_batch(quarantined_lines(classified), os.path.join(out_dir, "quarantine"), batch_id)
+        rejected, quarantine = quarantined_lines(classified).dropDuplicates(["file", "line_no"]), os.path.join(out_dir, "quarantine")
+        sinks.write_batch(sinks.without_written(rejected, quarantine, QUARANTINE_SCHEMA, batch_id, ["file", "line_no"]), quarantine, batch_id)
         updates = valid_movie_rows(classified)
         previous = sinks.latest_before(spark, catalog_dir, batch_id)
         current = spark.read.schema(CATALOG_SCHEMA).parquet(os.path.join(catalog_dir, f"batch={previous}"))

@@ -6,10 +6,10 @@ import time
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import utc_year
-from reelstat.plans.ingest import append_rating_drops_job
+from reelstat.plans.ingest import append_rating_drops_job, quarantine_movie_lines
 from reelstat.session import scratch_dir
-from reelstat.sources.tables import read_rating_lines, read_ratings
-from reelstat.streaming import jobs
+from reelstat.sources.tables import read_movie_lines, read_movies, read_rating_lines, read_ratings
+from reelstat.streaming import jobs, sinks
 
 
 def test_years_of_any_timestamp(spark):
@@ -44,3 +44,17 @@ def test_old_and_repeated_drops_are_read_once(spark, sf001):
     one.coalesce(1).write.mode("append").parquet(landing)
     again = sum(t.count() for t in jobs.ingest_rating_drops_stream(spark, landing, out, checkpoint))
     assert first == again > 1
+
+
+def test_catalogue_updates_that_land_again_change_nothing(spark, sf001):
+    base = scratch_dir(spark, "catalogue-test")
+    landing, out, checkpoint = (os.path.join(base, n) for n in ("landing", "out", "checkpoint"))
+    rejected = quarantine_movie_lines(spark, sf001)
+    found = []
+    for _ in range(2):
+        read_movie_lines(spark, sf001).coalesce(1).write.mode("append").parquet(landing)
+        catalogue = jobs.merge_catalog_stream(spark, read_movies(spark, sf001), landing, out, checkpoint)
+        kept = sinks.read_appended(spark, os.path.join(out, "quarantine"), jobs.QUARANTINE_SCHEMA)
+        found.append((sorted(map(tuple, catalogue.collect())), sorted(map(tuple, kept.collect()))))
+    assert found[0] == found[1]
+    assert found[0][1] == sorted(map(tuple, rejected.collect())) != []
