@@ -65,6 +65,23 @@ def source_targets(sources: DataFrame, weights: list[int], most_repeats: int) ->
         "source_key", "source_size", F.least("limit", F.col("level") * F.col("weight")).alias("target"))
 
 
+def deal_words(shard_sizes: DataFrame, weights: list[int], most_repeats: int, block_words: int) -> DataFrame:
+    """Add source_size, target and words, what the mix takes from each shard, to source_key, shard and shard_size.
+
+    Blocks of ``block_words`` words go to the sources by highest quotients, and from each source to its shards.
+    """
+    sources = shard_sizes.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
+    targets = source_targets(sources, weights, most_repeats)
+    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
+    quotas = apportion(targets.withColumn("blocks", blocks), [], ["source_key"], "target", "blocks")
+    targets = targets.join(quotas, "source_key", "left").withColumn("quota", F.coalesce("quota", F.lit(0)))
+    parts = shard_sizes.join(targets, "source_key")
+    dealt = apportion(parts.withColumnRenamed("quota", "seats"), ["source_key"], ["shard"], "shard_size", "seats")
+    words = F.least(F.coalesce("quota", F.lit(0)) * block_words, F.col("shard_size") * most_repeats)
+    return (parts.drop("quota").join(dealt, ["source_key", "shard"], "left")
+            .select("source_key", "shard", "shard_size", "source_size", "target", words.alias("words")))
+
+
 def mix_sources(docs: DataFrame, weights: list[int] | None = None, most_repeats: int = 3,
                 block_words: int = 16, shards: int = 1024, seed: int = 17) -> DataFrame:
     """Return doc_id, size, source_size, target and taken for every document.
@@ -79,17 +96,8 @@ def mix_sources(docs: DataFrame, weights: list[int] | None = None, most_repeats:
     sized = checkpointed(docs.select(
         "doc_id", word_count("text").alias("size"), key.alias("source_key"),
         F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(shards)).alias("shard")))
-    shard_sizes = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
-    sources = shard_sizes.groupBy("source_key").agg(F.sum("shard_size").alias("source_size"))
-    targets = source_targets(sources, weights or [1, 2, 3], most_repeats)
-    blocks = F.round(F.sum("target").over(Window.partitionBy()) / block_words).cast("long")
-    quotas = apportion(targets.withColumn("blocks", blocks), [], ["source_key"], "target", "blocks")
-    targets = targets.join(quotas, "source_key", "left").withColumn("quota", F.coalesce("quota", F.lit(0)))
-    parts = shard_sizes.join(targets, "source_key")
-    dealt = apportion(parts.withColumnRenamed("quota", "seats"), ["source_key"], ["shard"], "shard_size", "seats")
-    words = F.least(F.coalesce("quota", F.lit(0)) * block_words, F.col("shard_size") * most_repeats)
-    parts = (parts.drop("quota").join(dealt, ["source_key", "shard"], "left")
-             .select("source_key", "shard", "shard_size", "source_size", "target", words.alias("words")))
+    parts = deal_words(sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size")), weights or [1, 2, 3],
+                       most_repeats, block_words)
     order = (Window.partitionBy("source_key", "shard")
              .orderBy(F.xxhash64(F.lit(seed + 1), "doc_id"), "doc_id", "size")
              .rowsBetween(Window.unboundedPreceding, 0))
@@ -102,29 +110,28 @@ def mix_sources(docs: DataFrame, weights: list[int] | None = None, most_repeats:
 
 
 def take_documents(docs: DataFrame, weights: list[int] | None = None, most_repeats: int = 3,
-                   shards: int = 1024, seed: int = 17) -> DataFrame:
+                   block_words: int = 16, shard_words: int = 4_000_000, seed: int = 17) -> DataFrame:
     """The mix as whole documents: the rows of ``docs`` (doc_id, text, source, ...), each as often as the mix takes it.
 
-    Sources have the targets of ``mix_sources``. The documents of a source lie end to end in one seeded
-    order, which runs on from shard to shard. The mix goes round it until the target is reached, and takes
-    a document in the last round if its middle is reached. So a source misses its target by at most half
-    a document, however many shards it has. Rows with the same id, text and source are taken together.
+    Sources have the targets of ``mix_sources``, dealt as blocks to their shards. A source has one shard for every
+    ``shard_words`` words. In a shard the documents lie end to end in a seeded order; the mix goes round it until
+    the shard's words are taken, and takes a document in the last round if its middle is reached. So a source
+    misses its target by at most half a document for each shard. Rows with the same id, text and source are taken
+    together. Texts without words are never taken.
     """
     key = F.coalesce(F.concat(F.lit("0"), "source"), F.lit("1"))
     keyed = docs.withColumn("mix version", F.xxhash64("text", key))
     sized = checkpointed(keyed.select("doc_id", F.col("mix version").alias("version"), key.alias("source_key"), word_count("text").alias("size"))
-                         .groupBy("doc_id", "version", "source_key").agg(F.sum("size").alias("size")).where("size > 0")
-                         .withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "version"), F.lit(shards))))
-    shard_sizes = sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size"))
-    targets = source_targets(shard_sizes.groupBy("source_key").agg(F.sum("shard_size").alias("source_size")),
-                             weights or [1, 2, 3], most_repeats)
-    before = Window.partitionBy("source_key").orderBy("shard").rowsBetween(Window.unboundedPreceding, 0)
-    parts = shard_sizes.withColumn("offset", F.sum("shard_size").over(before) - F.col("shard_size")).join(targets, "source_key")
+                         .groupBy("doc_id", "version", "source_key").agg(F.sum("size").alias("size")).where("size > 0"))
+    shards = sized.groupBy("source_key").agg(F.ceil(F.sum("size") / shard_words).alias("shards"))
+    sized = sized.join(shards, "source_key").withColumn("shard", F.pmod(F.xxhash64(F.lit(seed), "doc_id", "version"), "shards"))
+    parts = deal_words(sized.groupBy("source_key", "shard").agg(F.sum("size").alias("shard_size")), weights or [1, 2, 3],
+                       most_repeats, block_words)
     order = (Window.partitionBy("source_key", "shard").orderBy(F.xxhash64(F.lit(seed + 1), "doc_id", "version"), "doc_id", "version")
              .rowsBetween(Window.unboundedPreceding, 0))
-    middle = F.col("offset") + F.col("end") - F.col("size") / 2
-    rounds = F.floor(F.col("target") / F.col("source_size"))
-    last_round = (middle < F.col("target") - rounds * F.col("source_size")).cast("int")
+    middle = F.col("end") - F.col("size") / 2
+    rounds = F.expr("words div shard_size")
+    last_round = (middle < F.col("words") - rounds * F.col("shard_size")).cast("int")
     times = (sized.withColumn("end", F.sum("size").over(order)).join(parts, ["source_key", "shard"])
              .select(F.col("doc_id").alias("taken_id"), "version", (rounds + last_round).cast("int").alias("times")).where("times > 0"))
     return (keyed.join(times, keyed["doc_id"].eqNullSafe(times["taken_id"]) & (keyed["mix version"] == times["version"]))
