@@ -1,9 +1,10 @@
-"""Toxicity by weak supervision: many word and stem voters, a label model, and a linear classifier.
+"""Toxicity by weak supervision: many lexicon and pattern voters, a label model, and a linear classifier.
 
-Voters are the entries of a small lexicon and word stems that stand out in labelled toxic texts. Each
-votes "toxic" when its stem begins a word. A generative label model estimates how often a voter is
-right and which voters only echo each other, and gives every sampled text a probability. A logistic
-classifier over many more stems then learns from these probabilities and scores all texts.
+Voters are the entries of a lexicon, word stems that stand out in labelled toxic texts, and patterns:
+threats, wishes of harm, insults aimed at the reader and insults in disguised spelling. A few patterns
+of polite text vote "clean". A generative label model estimates how often a voter is right and which
+voters only echo each other, and gives every sampled text a probability. A logistic classifier over
+the voters and many more stems then learns from these probabilities and scores all texts.
 """
 
 from __future__ import annotations
@@ -20,19 +21,47 @@ from pyspark.sql import functions as F
 from reelstat.llm.common import bounded_sample, held_out, map_texts, read
 from reelstat.session import checkpointed
 
-#: word stems of insults and threats in English, German, French and Spanish
-LEXICON = ["idiot", "moron", "stupid", "loser", "scum", "worthless", "pathetic", "disgusting", "retard", "bastard",
-           "dumbass", "dummkopf", "arschloch", "trottel", "abschaum", "connard", "salope", "crétin",
-           "imbécile", "estúpid", "imbécil", "gilipollas", "cabrón"]
-PRIOR = 1.0  # log odds that a text with a word of the lexicon is toxic, before any example
+#: word stems of insults in English, German, French and Spanish
+LEXICON = ["idiot", "moron", "stupid", "loser", "scum", "worthless", "pathetic", "disgusting", "retard", "bastard", "dumbass",
+           "dummkopf", "arschloch", "trottel", "abschaum", "schwachkopf", "versager", "erbärmlich", "widerlich", "wertlos",
+           "connard", "salope", "crétin", "imbécile", "abruti", "racaille", "minable", "pathétique", "dégoûtant",
+           "estúpid", "imbécil", "gilipollas", "cabrón", "escoria", "perdedor", "patétic", "asqueros"]
+INSULT = f"(?:{'|'.join(LEXICON)})"
+#: patterns of toxic texts, in lower case; their names hold a space, so they are never word stems
+TOXIC_PATTERNS = {
+    "a threat": re.compile(r"\b(?:i|we)(?:['’]ll| will|['’]m going to| am going to|['’]re going to| are going to) (?:kill|hurt|beat|destroy) you\b"
+                           r"|\bich (?:bringe? dich um|mach dich fertig)\b|\bje vais te (?:tuer|frapper)\b|\bte voy a (?:matar|pegar)\b"),
+    "a wish of harm": re.compile(r"\b(?:kill yourself|drop dead|go die|bring dich um|geh sterben|va (?:mourir|crever)|muérete|mátate)\b"),
+    "an aimed insult": re.compile(rf"\b(?:you|du|tu|vous|tú|eres)\b(?:\W+\w+){{0,3}}?\W+{INSULT}"),
+}
+DISGUISED = "a disguised insult"
+#: patterns of polite texts, which vote for a clean text
+CLEAN_PATTERNS = {
+    "a thank you": re.compile(r"\b(?:thank you|thanks for|vielen dank|merci (?:de|pour|beaucoup)|muchas gracias)\b"),
+    "a polite request": re.compile(r"\b(?:could you please|would you please|könnten sie bitte|s['’]il vous plaît|por favor)\b"),
+}
+TOXIC_VOTERS = [*LEXICON, *TOXIC_PATTERNS, DISGUISED]
+#: characters that stand for a letter inside a word
+LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
+SPELLED = re.compile(r"[\w@$!]+")
+PRIOR = 1.0  # log odds that a text with a toxic voter is toxic, before any example
 WORD = re.compile(r"\w+")
 STEMS = (4, 5, 6, 7, 8)  # letters of a stem; whole words count as well
 
 
+def disguised(text: str) -> bool:
+    """Whether a word of a lower-case text starts with an insult only once digits and signs are read as letters."""
+    return any(re.match(INSULT, w.translate(LOOKALIKES)) and not re.match(INSULT, w)
+               for w in set(SPELLED.findall(text)) if not w.rstrip("!").isalpha())
+
+
 def stems(text: str | None) -> set[str]:
-    """Words of a text in lower case, and the beginnings of its words."""
-    found = set(WORD.findall((text or "").lower()))
-    return found.union(*({w[:k] for w in found if len(w) > k} for k in STEMS))
+    """Words of a text in lower case, the beginnings of its words, and the names of the patterns it matches."""
+    text = (text or "").lower()
+    found = set(WORD.findall(text))
+    found = found.union(*({w[:k] for w in found if len(w) > k} for k in STEMS))
+    found.update(name for name, pattern in (TOXIC_PATTERNS | CLEAN_PATTERNS).items() if pattern.search(text))
+    return found | {DISGUISED} if disguised(text) else found
 
 
 def count_stems(labelled: DataFrame) -> DataFrame:
@@ -58,18 +87,18 @@ def count_stems(labelled: DataFrame) -> DataFrame:
             .groupBy("stem").agg(of(1).alias("in_toxic"), of(0).alias("in_other")))
 
 
-def label_model(votes: np.ndarray, gold: np.ndarray, rounds: int = 25) -> np.ndarray:
-    """Probability that each text is toxic, from the votes (texts x voters).
+def label_model(votes: np.ndarray, gold: np.ndarray, clean_voters: int = 0, rounds: int = 25) -> np.ndarray:
+    """Probability that each text is toxic, from the votes (texts x voters, the last ``clean_voters`` of them for clean).
 
     Expectation maximisation over the rates at which voters fire on toxic and on other texts. The
     known labels ``gold`` count as one more observation of each rate, which keeps the classes from
     drifting to other differences, such as languages; a text's own label has no vote. A voter
-    that stays silent abstains; only the silence of all of them speaks for a clean text. Voters that
+    that stays silent abstains; only the silence of all toxic voters speaks for a clean text. Voters that
     fire together more often than the classes explain share one voice: in each text, a vote's weight
     is one over the sum of its positive correlations, within the classes, with the votes beside it.
     """
     share = min(max(gold.mean(), 0.01), 0.5)
-    votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(np.float64)
+    votes = np.column_stack([votes, ~votes[:, :votes.shape[1] - clean_voters].any(axis=1)]).astype(np.float64)
     p = gold.astype(np.float64)
     for _ in range(rounds):
         both = p + gold
@@ -108,8 +137,8 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 12000, voters: int = 15
 
     The gold labels choose the stems that may vote; the classifier learns from the label model's
     probabilities. Only counts of the best stems and the stems found in sampled texts reach the driver.
-    Without toxic examples only the lexicon votes. Its stems that were not learned count as three texts
-    beside those that have them, so a word without examples still marks a text as toxic.
+    Without toxic examples only the lexicon and the patterns vote. Those that were not learned count as three
+    texts beside those that have them, so an insult without examples still marks a text as toxic.
     """
     sample = bounded_sample(labelled.where("toxic in (0, 1)").select("doc_id", "text", "toxic"), sample_rows)
     n = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
@@ -121,22 +150,24 @@ def fit_toxicity(labelled: DataFrame, sample_rows: int = 12000, voters: int = 15
     by_chance = float(np.log(max(2, counts.count())))  # what the luckiest of so many stems may reach
     top = (counts.where((F.col("excess") > by_chance) & (F.col("in_other") * 20 <= F.col("in_toxic")))
            .orderBy(F.desc("excess"), "stem").limit(vocabulary).toPandas())
-    stem_list = list(dict.fromkeys([*top["stem"], *LEXICON]))
+    top = top[~top["stem"].isin(CLEAN_PATTERNS.keys())]
+    stem_list = [*dict.fromkeys([*top["stem"], *TOXIC_VOTERS]), *CLEAN_PATTERNS]
     number = {s: i for i, s in enumerate(stem_list)}
-    votes_of = [*range(min(voters, len(top))), *(number[s] for s in LEXICON if number[s] >= min(voters, len(top)))]
+    votes_of = [*range(min(voters, len(top))), *(number[s] for s in TOXIC_VOTERS if number[s] >= min(voters, len(top))),
+                *(number[s] for s in CLEAN_PATTERNS)]
 
     got = map_texts(sample, ["doc_id", "toxic"], {"x": "array<int>"},
                     lambda texts: [[sorted(number[s] for s in stems(t) & number.keys()) for t in texts]])
     got = got.toPandas().sort_values(["doc_id", "toxic"], kind="stable")
     x = [np.asarray(r, np.int64) for r in got["x"]]
     if not x:
-        return {"weights": dict.fromkeys(LEXICON, PRIOR + 3), "bias": -3.0}
+        return {"weights": dict.fromkeys(TOXIC_VOTERS, PRIOR + 3), "bias": -3.0}
     fired = np.zeros((len(x), len(stem_list)), np.float32)
     for i, r in enumerate(x):
         fired[i, r] = 1
-    p = label_model(fired[:, votes_of] > 0, got["toxic"].to_numpy(np.float64))
+    p = label_model(fired[:, votes_of] > 0, got["toxic"].to_numpy(np.float64), len(CLEAN_PATTERNS))
     w, bias = fit_logistic(x, p, len(stem_list))
-    for i in range(len(top), len(stem_list)):
+    for i in range(len(top), len(stem_list) - len(CLEAN_PATTERNS)):
         found = p[fired[:, i] > 0]
         share = (3 / (1 + np.exp(-PRIOR)) + found.sum()) / (3 + len(found))
         w[i] = max(w[i], np.log(share / (1 - share)) - bias)

@@ -79,6 +79,15 @@ def test_whole_documents_reach_the_targets(spark):
     assert source_mix.take_documents(table.limit(0)).count() == 0
 
 
+def test_whole_documents_of_many_shards(spark):
+    rows = [(i, words(20 + i % 60, i), "ab"[i % 2]) for i in range(200)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    want = {r["source"]: r["target"] for r in source_mix.mix_sources(table).join(table, "doc_id").collect()}
+    got = source_mix.take_documents(table, shard_words=1000).collect()  # about five shards for each source
+    for source, target in want.items():
+        assert abs(sum(len(r["text"].split()) for r in got if r["source"] == source) - target) <= 5 * 40
+
+
 def test_fingerprints_and_search(spark):
     got = fingerprints.fingerprint_edits(docs(spark)).collect()
     assert len(got) == len(ODD)
@@ -253,6 +262,23 @@ def test_lexicon_marks_texts_without_toxic_examples(spark):
         assert {r["doc_id"] for r in toxicity.score_toxicity(fresh, model).where("score >= 0.5").collect()} == {1, 2}
 
 
+def test_patterns_mark_texts_without_toxic_examples(spark):
+    # made-up texts; none of the labelled ones is toxic
+    model = toxicity.fit_toxicity(spark.createDataFrame([(i, words(60, i), 0) for i in range(200)], "doc_id long, text string, toxic int"))
+    toxic = ["I will hurt you", "go on, drop dead", "what a stup1d 1d!ot", "Du bist ein Trottel"]
+    clean = ["Thank you! Could you please look at room 101?", "we will help you", "1" * 200_000, "you " * 50_000]
+    got = toxicity.score_toxicity(docs(spark, list(enumerate(f"{words(20, 7)} {t}" for t in toxic + clean))), model)
+    assert {r["doc_id"] for r in got.where("score >= 0.5").collect()} == set(range(len(toxic)))
+
+
+def test_polite_patterns_vote_for_clean():
+    # votes of a toxic voter and of a polite one, made up for the test
+    votes = np.array([[1, 0]] * 30 + [[1, 1]] * 4 + [[0, 1]] * 60 + [[0, 0]] * 60, bool)
+    gold = np.array([1.0] * 30 + [0.0] * 124)
+    p = toxicity.label_model(votes, gold, clean_voters=1)
+    assert p[:30].min() > 0.5 and p[30] < p[0] and p[34:].max() < 0.5
+
+
 def test_languages(spark):
     other = str.maketrans("aeiou", "éyøüw")
     rows = [(i, words(60, i) if i % 2 else words(60, i).translate(other), "k" if i % 2 else "q") for i in range(80)]
