@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reelstat.functions.columns import title_year, utc_year
 from reelstat.operators import bias_model as bm
 from reelstat.operators.histogram import histogram
+from reelstat.operators import similarity
 from reelstat.operators.loess import fit_points, loess
 from reelstat.operators.moments import first_seen_mode, shape_columns
 from reelstat.operators.quantiles import exact_quantiles
@@ -224,3 +225,19 @@ def test_quantiles_of_many_columns_equal_sorting(spark):
     assert got.pop("none") == dict.fromkeys(probs)
     for column, found in got.items():
         assert list(found.values()) == pytest.approx(frame[column].quantile(probs).tolist(), rel=1e-12)
+
+
+def test_column_similarities_match_a_matrix_product(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_SLICE", 20)
+    rng = np.random.default_rng(3)
+    matrix = np.where(rng.random((90, 600)) < 0.1, rng.normal(size=(90, 600)), 0)  # three blocks, five slices
+    matrix[0] = rng.normal(size=600)
+    matrix[:, 5] = 0
+    r, c = np.nonzero(matrix)
+    entries = [(int(i), int(j), float(matrix[i, j])) for i, j in zip(r, c)] + [(1, 5, 0.0)]
+    got = similarity.column_similarities(spark.createDataFrame(entries, "r long, c long, v double"), "r", "c", "v").toPandas()
+    norm = np.sqrt((matrix ** 2).sum(axis=0))
+    want, common = matrix.T @ matrix, (matrix != 0).T.astype(int) @ (matrix != 0)
+    assert len(got) == (common > 0).sum() - (norm > 0).sum()
+    assert np.allclose(got["similarity"], want[got["c"], got["other"]] / norm[got["c"]] / norm[got["other"]])
+    assert (got["n_common"] == common[got["c"], got["other"]]).all()
