@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from reelstat.llm.common import read, shuffle_partitions
 from reelstat.session import checkpointed
 
-RUN = 4095  # terms whose votes, with weights up to 16, fit into 16 bits
+RUN = 2047  # terms whose votes, with weights up to 16, fit into 15 bits, so that the highest quarter of a long never reaches its sign
 FOUR = 0x0001000100010001  # the lowest bit of each quarter of a long
 TWO = 0x0000FFFF0000FFFF  # every other quarter
 
@@ -24,7 +24,7 @@ TWO = 0x0000FFFF0000FFFF  # every other quarter
 def term_votes() -> list[Column]:
     """The sums to aggregate over a run of terms: 16 times four bit votes, and the total weight.
 
-    Reads the columns hashed and weight. Weights are 1 to 16, so whole texts may have 268 million terms.
+    Reads the columns hashed and weight. Weights are 1 to 16, so whole texts may have 134 million terms.
     """
     votes = [F.expr(f"sum((shiftrightunsigned(hashed, {i}) & {FOUR}L) * weight) as q{i}") for i in range(16)]
     return [*votes, F.sum("weight").alias("weight")]

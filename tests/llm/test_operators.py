@@ -103,6 +103,13 @@ def test_fingerprints_and_search(spark):
     assert {x["fingerprint"]: x["query_id"] for x in found.collect()} == want
 
 
+def test_fingerprints_of_long_words_repeated_thousands_of_times(spark):
+    # invented texts: every term of one votes for the same bits, so the sums grow as far as they can
+    rows = [(2 * i + n, word * (5000 if n else 1)) for i, word in enumerate(["extraordinarily-long-word ", "incomprehensibilities-too "]) for n in (0, 1)]
+    got = {r["doc_id"]: r["fingerprint"] for r in fingerprints.fingerprint_edits(docs(spark, rows)).collect()}
+    assert got[0] == got[1] != got[2] == got[3]
+
+
 def test_search_returns_every_near_query(spark):
     base = 0x0123456789ABCDEF
     prints, asked = [base ^ (1 << k) for k in range(0, 60, 7)], [base, base, base ^ 3, base ^ (7 << 40), base ^ (255 << 20)]
