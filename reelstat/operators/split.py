@@ -13,12 +13,13 @@ hash prefix, narrowing to the prefix that holds the k-th row, and repeating on t
 few rows remain. The hold-out is then a comparison with that threshold, taken from a broadcast table of one
 row per (repeat, stratum).
 
-Several repeats are drawn in the same pass, each of which leaves its drawable rows only.
+Several repeats are drawn in the same pass. Each row then carries one bit for every draw that holds it out.
 """
 
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,12 +120,12 @@ MARGINS = [8.0, 1000.0, math.inf]  # standard deviations above the expected hash
 
 
 def _limits(sizes: dict[int, int], p: float, margin: float) -> Column:
-    """For each stratum, a hash that its ``ceil(n * p)``-th smallest one doesn't reach."""
-    out = F.lit("g")  # above all hex digits
+    """For each stratum, a hash that its ``ceil(n * p)``-th smallest one doesn't reach, or surely passes if ``margin`` is negative."""
+    out = F.lit("g" if margin > 0 else "")  # above or below all hex digits
     for stratum, n in sizes.items():
         k = math.ceil(n * float(p))
         share = (k + margin * math.sqrt(k + 1)) / n
-        if share < 1:
+        if 0 < share < 1:
             out = F.when(F.col("_stratum") == stratum, f"{int(share * 16 ** 8):08x}").otherwise(out)
     return out
 
@@ -180,20 +181,62 @@ def drawn_rows(df: DataFrame, reps: list[int], key: str = "row_id", value: str =
     return joined.select(F.col("_rep").alias("rep"), *df.columns)
 
 
-def with_seen(held: DataFrame, rows: DataFrame, user: str = "user_id", item: str = "movie_id", by: list[str] | None = None) -> DataFrame:
-    """``held`` with ``user_seen`` / ``item_seen``: whether user and item have a row that the same draw doesn't hold out.
+def marked_draws(df: DataFrame, draws: list[int], key: str = "row_id", value: str = "rating", p: float = 0.1, seed: int = 1) -> DataFrame:
+    """``df`` with the number ``held``, whose bit i is set if draw ``draws[i]`` holds the row out; at most 31 draws.
 
-    They have one if ``rows``, of which ``held`` was drawn, has more rows of them than the draw. So the
-    rows are counted once for all draws. ``by`` names the draw columns (e.g. ``rep``). The flags are saved before
-    the join, so a small table is broadcast and the partition of a hot key can be split.
+    Nearly every hash lies clearly below or above the threshold of its draw, so only those close to it are written
+    and searched. The rows themselves are written once for all draws.
+    """
+    breaks = rating_breaks(df, value)
+    sizes = stratum_sizes(df, breaks, value)
+    wanted = {(i, s): math.ceil(n * float(p)) for i in range(len(draws)) for s, n in sizes.items()}
+    hashed = df.withColumn("_stratum", stratum_of(value, breaks)).withColumn("_hashes", F.array(*[hold_out_hash(seed, int(r), key) for r in draws]))
+    for margin in MARGINS:
+        limited = hashed.withColumns({"_low": _limits(sizes, p, -margin), "_high": _limits(sizes, p, margin)})
+        sure = reduce(Column.__add__, [F.when(F.get("_hashes", F.lit(i)) < F.col("_low"), 1 << i).otherwise(0) for i in range(len(draws))])
+        near = F.filter(F.transform("_hashes", lambda h, i: F.struct(i.alias("_rep"), h.alias("_h"))),
+                        lambda d: (d["_h"] >= F.col("_low")) & (d["_h"] < F.col("_high")))
+        rows = saved(limited.select(*df.columns, "_stratum", sure.alias("_sure"), near.alias("_near")), "marked-rows")
+        taken = {(i, r["_stratum"]): r[f"n{i}"] for r in rows.groupBy("_stratum").agg(
+            *[F.count_if(F.col("_sure").bitwiseAND(1 << i) != 0).alias(f"n{i}") for i in range(len(draws))]).collect() for i in range(len(draws))}
+        left = {g: k - taken[g] for g, k in wanted.items()}
+        found = {}
+        if all(k > 0 for k in left.values()):
+            found = _kth_smallest(saved(rows.select("_stratum", key, F.inline("_near")), "near-thresholds"), left, key)
+        if len(found) == len(wanted):
+            break
+    last = dict(found)  # (hash, key) of the last row that each draw takes from each stratum
+    bits = F.lit(0)
+    if last:
+        table = F.create_map(*[F.lit(x) if isinstance(x, str) else x for (i, s), (h, k) in last.items()
+                               for x in (f"{i}:{s}", F.struct(F.lit(h).alias("_h"), F.lit(k).cast("long").alias("_k")))])
+        at = lambda d: F.element_at(table, F.concat(d["_rep"].cast("string"), F.lit(":"), F.col("_stratum").cast("string")))
+        bits = F.aggregate("_near", F.lit(0), lambda b, d: b + F.when(
+            F.struct(d["_h"], F.col(key).cast("long")) <= at(d), F.call_function("shiftleft", F.lit(1), d["_rep"])).otherwise(0))
+    return rows.select(*df.columns, (F.col("_sure") + bits).alias("held"))
+
+
+def never_kept(rows: DataFrame, column: str, least: int) -> DataFrame:
+    """Values of ``column`` with ``missing``, the draws that hold out all their rows, and their number of ``rows``.
+
+    Only those that are missing in a draw or have over ``least`` rows are listed, which are few.
+    """
+    found = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.bit_and("held").alias("missing"), F.count(F.lit(1)).alias("rows"))
+    return saved(found.where((F.col("missing") != 0) | (F.col("rows") > least)), "never-kept")
+
+
+def with_seen(held: DataFrame, rows: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
+    """``held`` with ``user_seen`` / ``item_seen``: whether user and item have a row that the draw doesn't hold out.
+
+    They have one if ``rows``, of which ``held`` was drawn, has more rows of them than the draw. Only the few that
+    have none are saved and joined, so the held-out rows seldom need a shuffle.
     """
-    by = list(by or [])
     out = held
     for column, name in ((user, "user_seen"), (item, "item_seen")):
-        drawn = held.groupBy(*by, column).agg(F.count(F.lit(1)).alias("_held"))
+        drawn = held.groupBy(column).agg(F.count(F.lit(1)).alias("_held"))
         every = rows.groupBy(column).agg(F.count(F.lit(1)).alias("_all"))
-        seen = saved(drawn.join(every, column).select(*by, column, (F.col("_all") > F.col("_held")).alias(name)), "keys-seen")
-        out = out.join(seen, by + [column], "left")
+        unseen = saved(drawn.join(every, column).where("_all <= _held").select(column, F.lit(False).alias(name)), "keys-unseen")
+        out = out.join(unseen, column, "left").withColumn(name, F.when(F.col(column).isNotNull(), F.coalesce(name, F.lit(True))))
     return out
 
 

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from reelstat.functions.columns import genre_tokens, literal_table, utc_year
 from reelstat.operators import bias_model as bm
-from reelstat.operators.split import cold_start_reasons, drawn_rows, holdout_flags, repair_reason, split_with_repair, with_seen
+from reelstat.operators.split import (cold_start_reasons, drawn_rows, holdout_flags, marked_draws, never_kept, repair_reason,
+                                      split_with_repair, with_seen)
 from reelstat.plans.common import load, publish, rated
-from reelstat.session import checkpointed, finished, saved, scratch_dir, written_once
+from reelstat.session import finished, saved, scratch_dir, written_once
 
 SEED = 1
 HOLDOUT_P = 0.1
@@ -175,30 +176,32 @@ def residual_by_rating_year(spark: SparkSession, data_dir: str) -> DataFrame:
 class RepeatedHoldouts:
     """Ten stratified 10% draws inside the training rows, each repaired for cold starts.
 
-    All draws run in one plan with ``rep`` as a column: the training rows are scanned and hashed
-    once, only the rows that a draw takes go on, and the model aggregates group by ``rep`` as well.
+    All draws run in one plan: the training rows are scanned and hashed once, and each row has one bit for every
+    draw that holds it out, so no row is repeated for a draw.
     """
 
     def __init__(self, train: DataFrame, reps: list[int] | None = None, seed: int = SEED, p: float = HOLDOUT_P):
-        self.train = train.select(*MODEL_COLUMNS)
-        self.drawn = drawn_rows(self.train, list(reps or range(1, REPEATS + 1)), p=p, seed=seed)
-        self._held = None
-
-    def held_rows(self) -> DataFrame:
-        """Held-out rows of every draw with ``in_test``; about one training table in size,
-        checkpointed so the flags are computed once."""
-        if self._held is None:
-            self._held = checkpointed(with_seen(self.drawn, self.train, by=["rep"]).select(
-                "rep", *MODEL_COLUMNS, (F.col("user_seen") & F.col("item_seen")).alias("in_test")))
-        return self._held
+        self.reps = list(reps or range(1, REPEATS + 1))
+        marked = marked_draws(train.select(*MODEL_COLUMNS), self.reps, p=p, seed=seed)
+        self.rows = marked
+        for key, name in (("user_id", "user"), ("movie_id", "item")):
+            few = never_kept(marked, key, bm.ROWS_OF_PART).toDF(key, f"{name}_missing", f"{name}_rows")
+            self.rows = self.rows.join(few, key, "left")
 
     def held(self) -> DataFrame:
-        return self.held_rows().select("rep", "row_id", "in_test")
+        """The held-out rows of every draw: rep, row_id and in_test, false for rows that return to train."""
+        def seen(key: str, missing: str, i: int):
+            return F.when(F.col(key).isNotNull(), F.coalesce(missing, F.lit(0)).bitwiseAND(1 << i) == 0)
+
+        draws = F.array(*[F.when(F.col("held").bitwiseAND(1 << i) != 0, F.struct(F.lit(r).alias("rep"), "row_id", (
+            seen("user_id", "user_missing", i) & seen("movie_id", "item_missing", i)).alias("in_test"))) for i, r in enumerate(self.reps)])
+        return self.rows.select(F.inline(F.array_compact(draws)))
 
     def curves(self) -> DataFrame:
-        tests = self.held_rows().where(F.col("in_test"))
-        return bm.holdout_sweep(self.train, tests, by="rep").select(
-            F.col("rep").cast("int").alias("rep"), "lambda", "rmse")
+        missing = F.coalesce("user_missing", F.lit(0)).bitwiseOR(F.coalesce("item_missing", F.lit(0)))
+        tested = F.when(F.col("user_id").isNotNull() & F.col("movie_id").isNotNull(), F.col("held").bitwiseAND(F.bitwise_not(missing)))
+        rows = self.rows.select("row_id", "user_id", "movie_id", "rating", "user_rows", F.coalesce(tested, F.lit(0)).alias("tested"))
+        return bm.holdout_sweep(rows, self.reps)
 
 
 def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:

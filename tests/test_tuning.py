@@ -5,9 +5,11 @@ import math
 import os
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from reelstat.plans.model import fit_and_evaluate
+from reelstat.operators import bias_model as bm
+from reelstat.plans.model import RepeatedHoldouts, fit_and_evaluate
 from reelstat.plans.model_sql import TRAIN
 from reelstat.session import finished, scratch_dir
 from tests.compare import data_dir, duck
@@ -51,3 +53,21 @@ def test_model_job_equals_pandas_and_restarts(spark):
     assert fit_and_evaluate(spark, data, out).first() == result
     with pytest.raises(ValueError):
         fit_and_evaluate(spark, data, out, seed=2)
+
+
+def test_curves_of_repeated_draws_equal_single_fits(spark, monkeypatch):
+    monkeypatch.setattr(bm, "ROWS_OF_PART", 60)  # so the largest users are dealt to several tasks
+    r = np.random.default_rng(5)
+    rows = pd.DataFrame({"row_id": np.arange(3000), "user_id": np.minimum(r.integers(0, 60, 3000), 40), "movie_id": r.zipf(1.5, 3000) % 90,
+                         "rating": r.integers(1, 11, 3000) / 2, "ts": 0})
+    draws = RepeatedHoldouts(spark.createDataFrame(rows), [3, 5])
+    assert draws.rows.count() == len(rows)  # rows are not repeated for a draw
+    held, curves = draws.held().toPandas(), draws.curves().toPandas()
+    for rep in (3, 5):
+        train, test = draw(rows, rep)
+        mine = held[held["rep"] == rep]
+        assert set(mine["row_id"][mine["in_test"]]) == set(test["row_id"])
+        assert len(mine) == sum(math.ceil(n * 0.1) for n in rows.groupby(np.searchsorted(
+            np.unique(np.quantile(rows["rating"], [0, 0.25, 0.5, 0.75, 1]))[1:-1], rows["rating"])).size())
+        curve = curves[curves["rep"] == rep].set_index("lambda")["rmse"]
+        assert [curve[x] for x in (0.25, 4.0, 10.0)] == pytest.approx([error(train, test, x) for x in (0.25, 4.0, 10.0)], abs=1e-9)
