@@ -30,15 +30,18 @@ CATALOG_SCHEMA = "movie_id bigint, title string, genres string, source string, _
 MAX_TS = 253402300799  # 9999-12-31T23:59:59Z; larger values are not epoch seconds
 LATE_SECONDS = 30 * 86400
 ANY_AGE = "36500d"  # files keep their modification time when copied, so old ones land as well
+BATCH_SIZE = str(256 << 20)  # bytes of a micro-batch: its fixed cost is then paid by size, not for every small file
 PREFIX_CHUNK = 100000  # row ids per chunk of the running-maximum scan
 
 
-def _stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int | None = 1) -> DataFrame:
-    """The landed files, whatever their age; ``files_per_trigger`` of them in a batch, or all if None."""
+def _stream(spark: SparkSession, landing_dir: str, schema, files_per_trigger: int | None = None) -> DataFrame:
+    """The landed files, whatever their age, oldest first.
+
+    A batch takes ``BATCH_SIZE`` of them, however small they are, or ``files_per_trigger`` files if that is given.
+    """
     reader = spark.readStream.schema(schema).option("maxFileAge", ANY_AGE)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(landing_dir)
+    limit = ("maxFilesPerTrigger", files_per_trigger) if files_per_trigger else ("maxBytesPerTrigger", BATCH_SIZE)
+    return reader.option(*limit).parquet(landing_dir)
 
 
 def _run(query_builder, checkpoint_dir: str) -> None:
@@ -51,7 +54,7 @@ def _run(query_builder, checkpoint_dir: str) -> None:
 # -- rating drops ---------------------------------------------------------------------------------
 
 def ingest_rating_drops_stream(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
-                               files_per_trigger: int | None = 1):
+                               files_per_trigger: int | None = None):
     """Validate landed rating files; valid rows to ``out_dir/ratings``, rejects to
     ``out_dir/quarantine``. Returns (valid, quarantine) as batch DataFrames.
 
@@ -73,7 +76,7 @@ def ingest_rating_drops_stream(spark: SparkSession, landing_dir: str, out_dir: s
 
 
 def score_rating_drops_stream(spark: SparkSession, landing_dir: str, model_dir: str, out_dir: str,
-                              checkpoint_dir: str, files_per_trigger: int | None = 1) -> DataFrame:
+                              checkpoint_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Score landed rating lines, each once, with the saved model at ``model_dir`` (fitted once)."""
     model = bm.BiasModel.load(spark, model_dir)
     lines = _stream(spark, landing_dir, RATING_LINES_SCHEMA, files_per_trigger)

@@ -58,3 +58,13 @@ def test_catalogue_updates_that_land_again_change_nothing(spark, sf001):
         found.append((sorted(map(tuple, catalogue.collect())), sorted(map(tuple, kept.collect()))))
     assert found[0] == found[1]
     assert found[0][1] == sorted(map(tuple, rejected.collect())) != []
+
+
+def test_many_small_files_share_a_batch(spark, sf001):
+    base = scratch_dir(spark, "small-files-test")
+    landing, out, checkpoint = (os.path.join(base, n) for n in ("landing", "out", "checkpoint"))
+    lines = read_rating_lines(spark, sf001).limit(300)
+    lines.repartition(30).write.parquet(landing)
+    valid, rejected = jobs.ingest_rating_drops_stream(spark, landing, out, checkpoint)
+    assert valid.count() + rejected.count() == 300
+    assert [n for n in os.listdir(os.path.join(out, "ratings")) if n.startswith("batch=")] == ["batch=0"]
