@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstat.functions.columns import epoch_day
-from reelstat.operators.bitmaps import count_ids, id_bitmaps, trailing_bitmaps
+from reelstat.operators.bitmaps import count_trailing, id_bitmaps
 from reelstat.plans.common import load
 from reelstat.session import saved
 
@@ -22,10 +22,7 @@ def daily_users(ratings: DataFrame) -> DataFrame:
 
 def activity_from(daily: DataFrame) -> DataFrame:
     """Distinct users of each day, of the 7 and of the 30 days up to it, from daily bitmaps; days without users have no row."""
-    out = daily.select("day").distinct()
-    for days in SPANS:
-        out = out.join(count_ids(trailing_bitmaps(daily, "day", days), "day", f"users_{days}"), "day")
-    return out
+    return count_trailing(daily, "day", {f"users_{days}": days for days in SPANS})
 
 
 def active_users(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from reelstat.operators.loess import fit_points, loess
 from reelstat.operators.moments import first_seen_mode, shape_columns
 from reelstat.operators.quantiles import exact_quantiles
 from reelstat.operators.ranking import global_rank
-from reelstat.operators.bitmaps import count_ids, id_bitmaps, merge_bitmaps, trailing_bitmaps
+from reelstat.operators.bitmaps import count_ids, count_trailing, id_bitmaps, merge_bitmaps, trailing_bitmaps
 from reelstat.operators.split import cold_start_reasons, holdout_flags, split_with_repair
 from reelstat.sources.lines import classify_movie_lines, classify_rating_lines, valid_movie_rows
 
@@ -212,6 +212,17 @@ def test_bitmaps_of_parts_merge_to_those_of_the_whole(spark):
         assert got == {d: len(users) for d in range(0, 120) if (users := {u for e, u in seen if d - days < e <= d})}
 
 
+def test_spans_are_counted_in_one_pass_over_the_bitmaps(spark):
+    r = np.random.default_rng(8)
+    seen = {(int(d), int(u)) for d, u in zip(r.integers(0, 90, 400), r.choice([1, 2, 3, 40_000, 40_001, 99_999], 400)) if d % 11 < 6}
+    bitmaps = id_bitmaps(spark.createDataFrame([*seen, *seen], "day int, user_id long"), "day", "user_id")
+    spans = {"one": 1, "week": 7, "month": 30}
+    counted = count_trailing(bitmaps, "day", spans)
+    got = {r["day"]: tuple(r[n] for n in spans) for r in counted.collect()}
+    assert got == {d: tuple(len({u for e, u in seen if d - n < e <= d}) for n in spans.values()) for d in {d for d, _ in seen}}
+    assert counted._jdf.queryExecution().executedPlan().toString().count("bitmap_or_agg") == 0  # no bitmap is copied for a span
+
+
 def test_quantiles_of_many_columns_equal_sorting(spark):
     r = np.random.default_rng(4)
     n = 60_000
