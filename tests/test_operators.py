@@ -138,6 +138,17 @@ def test_loess_binned_group_stays_close(spark):
     assert max(abs(got[i] - want[i]) for i in range(len(x))) < 0.005
 
 
+def test_loess_sends_the_rows_of_small_groups_once(spark):
+    rng = np.random.default_rng(11)
+    rows = [(100 * g + i, g, float(a), float(b)) for g in range(3) for i, (a, b) in enumerate(zip(rng.integers(0, 20, 40), rng.integers(1, 6, 40)))]
+    fitted = loess(spark.createDataFrame(rows, "k long, g int, x double, y double"), "g", "x", "y", 0.5, "k")
+    assert fitted._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    got = {r["k"]: r["smooth"] for r in fitted.collect()}
+    for g in range(3):
+        keys, x, y = (np.array(c) for c in zip(*[(k, a, b) for k, h, a, b in rows if h == g]))
+        assert [got[k] for k in keys] == pytest.approx(list(_brute_loess(x, y, 0.5)), abs=1e-9)
+
+
 def test_loess_stays_close_beside_stray_timestamps(spark):
     # Made-up history of one user: a zero and a millisecond timestamp stretch the range of x.
     rng = np.random.default_rng(3)
