@@ -2,13 +2,14 @@
 
 import io
 import os
+import threading
 import zipfile
 from datetime import datetime
 
 import numpy as np
 from pyspark.sql import functions as F
 
-from reelstat.plans import evaluation, model
+from reelstat.plans import evaluation, model, report
 from reelstat.plans.drift import drift_grid
 from reelstat.plans.refresh import import_archives, refresh
 from reelstat.session import scratch_dir
@@ -57,3 +58,14 @@ def test_drift_grid_reads_the_curve(spark):
             for user, xs in curves.items() for k in range(int(max(xs) // 5) + 1)}
     assert got.keys() == want.keys()
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
+
+
+def test_report_tables_are_made_side_by_side(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # breaks if one table waits for the other to be written
+
+    def table(session, data_dir):
+        both.wait()
+        return session.range(3)
+
+    monkeypatch.setattr(report, "REPORT_TABLES", {"a": table, "b": table})
+    assert [tuple(r)[:2] for r in report.write_report(spark, "", scratch_dir(spark, "report-test")).collect()] == [("a", 3), ("b", 3)]
