@@ -60,6 +60,11 @@ def test_drift_grid_reads_the_curve(spark):
     assert all(got[k][0] == want[k][0] and abs(got[k][1] - want[k][1]) < 1e-9 for k in want)
 
 
+def test_drift_grid_sorts_no_points_to_find_the_ends_of_cells(spark):
+    points = spark.createDataFrame([(1, 0.0, 3.0), (1, 6.0, 4.0)], "user_id long, x double, smooth double")
+    assert "SortAggregate" not in drift_grid(points)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_report_tables_are_made_side_by_side(spark, monkeypatch):
     both = threading.Barrier(2, timeout=60)  # breaks if one table waits for the other to be written
 
