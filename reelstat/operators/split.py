@@ -181,48 +181,50 @@ def drawn_rows(df: DataFrame, reps: list[int], key: str = "row_id", value: str =
     return joined.select(F.col("_rep").alias("rep"), *df.columns)
 
 
-def marked_draws(df: DataFrame, draws: list[int], key: str = "row_id", value: str = "rating", p: float = 0.1, seed: int = 1) -> DataFrame:
+def marked_draws(df: DataFrame, draws: list[int], key: str = "row_id", value: str = "rating", p: float = 0.1, seed: int = 1,
+                 breaks: list[float] | None = None) -> DataFrame:
     """``df`` with the number ``held``, whose bit i is set if draw ``draws[i]`` holds the row out; at most 31 draws.
 
     Nearly every hash lies clearly below or above the threshold of its draw, so only those close to it are written
     and searched. The rows themselves are written once for all draws.
     """
-    breaks = rating_breaks(df, value)
+    breaks = rating_breaks(df, value) if breaks is None else breaks
     sizes = stratum_sizes(df, breaks, value)
-    wanted = {(i, s): math.ceil(n * float(p)) for i in range(len(draws)) for s, n in sizes.items()}
+    each = range(len(draws))
+    wanted = {(i, s): math.ceil(n * float(p)) for i in each for s, n in sizes.items()}
     hashed = df.withColumn("_stratum", stratum_of(value, breaks)).withColumn("_hashes", F.array(*[hold_out_hash(seed, int(r), key) for r in draws]))
+    hashes, near_hashes = ([F.get(name, F.lit(i)) for i in each] for name in ("_hashes", "_near"))
     for margin in MARGINS:
         limited = hashed.withColumns({"_low": _limits(sizes, p, -margin), "_high": _limits(sizes, p, margin)})
-        sure = reduce(Column.__add__, [F.when(F.get("_hashes", F.lit(i)) < F.col("_low"), 1 << i).otherwise(0) for i in range(len(draws))])
-        near = F.filter(F.transform("_hashes", lambda h, i: F.struct(i.alias("_rep"), h.alias("_h"))),
-                        lambda d: (d["_h"] >= F.col("_low")) & (d["_h"] < F.col("_high")))
+        sure = reduce(Column.__add__, [F.when(h < F.col("_low"), 1 << i).otherwise(0) for i, h in enumerate(hashes)])
+        is_near = [(h >= F.col("_low")) & (h < F.col("_high")) for h in hashes]
+        near = F.when(reduce(Column.__or__, is_near), F.array(*[F.when(close, h) for close, h in zip(is_near, hashes)]))
         rows = saved(limited.select(*df.columns, "_stratum", sure.alias("_sure"), near.alias("_near")), "marked-rows")
         taken = {(i, r["_stratum"]): r[f"n{i}"] for r in rows.groupBy("_stratum").agg(
-            *[F.count_if(F.col("_sure").bitwiseAND(1 << i) != 0).alias(f"n{i}") for i in range(len(draws))]).collect() for i in range(len(draws))}
+            *[F.count_if(F.col("_sure").bitwiseAND(1 << i) != 0).alias(f"n{i}") for i in each]).collect() for i in each}
         left = {g: k - taken[g] for g, k in wanted.items()}
         found = {}
         if all(k > 0 for k in left.values()):
-            found = _kth_smallest(saved(rows.select("_stratum", key, F.inline("_near")), "near-thresholds"), left, key)
+            close = rows.where("_near is not null").select("_stratum", key, F.posexplode("_near").alias("_rep", "_h")).where("_h is not null")
+            found = _kth_smallest(saved(close, "near-thresholds"), left, key)
         if len(found) == len(wanted):
             break
-    last = dict(found)  # (hash, key) of the last row that each draw takes from each stratum
     bits = F.lit(0)
-    if last:
-        table = F.create_map(*[F.lit(x) if isinstance(x, str) else x for (i, s), (h, k) in last.items()
-                               for x in (f"{i}:{s}", F.struct(F.lit(h).alias("_h"), F.lit(k).cast("long").alias("_k")))])
-        at = lambda d: F.element_at(table, F.concat(d["_rep"].cast("string"), F.lit(":"), F.col("_stratum").cast("string")))
-        bits = F.aggregate("_near", F.lit(0), lambda b, d: b + F.when(
-            F.struct(d["_h"], F.col(key).cast("long")) <= at(d), F.call_function("shiftleft", F.lit(1), d["_rep"])).otherwise(0))
-    return rows.select(*df.columns, (F.col("_sure") + bits).alias("held"))
+    for (i, stratum), (last_hash, last_key) in found.items():  # the last row that each draw takes from each stratum
+        h = near_hashes[i]
+        taken_too = (F.col("_stratum") == stratum) & ((h < last_hash) | ((h == last_hash) & (F.col(key) <= last_key)))
+        bits = bits + F.when(taken_too, 1 << i).otherwise(0)
+    return rows.select(*df.columns, (F.col("_sure") + F.when(F.col("_near").isNotNull(), bits).otherwise(0)).alias("held"))
 
 
-def never_kept(rows: DataFrame, column: str, least: int) -> DataFrame:
+def never_kept(rows: DataFrame, column: str, least: int | None = None) -> DataFrame:
     """Values of ``column`` with ``missing``, the draws that hold out all their rows, and their number of ``rows``.
 
-    Only those that are missing in a draw or have over ``least`` rows are listed, which are few.
+    Only those that are missing in a draw or have over ``least`` rows, if that is given, are listed, which are few.
     """
     found = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.bit_and("held").alias("missing"), F.count(F.lit(1)).alias("rows"))
-    return saved(found.where((F.col("missing") != 0) | (F.col("rows") > least)), "never-kept")
+    listed = F.col("missing") != 0
+    return saved(found.where(listed if least is None else listed | (F.col("rows") > least)), "never-kept")
 
 
 def with_seen(held: DataFrame, rows: DataFrame, user: str = "user_id", item: str = "movie_id") -> DataFrame:
@@ -255,11 +257,12 @@ def split_with_repair(df: DataFrame, key: str = "row_id", user: str = "user_id",
                       breaks: list[float] | None = None, flag: str = "is_validation") -> DataFrame:
     """Every input row with ``flag``: held out and its user and item both seen elsewhere.
 
-    Rows that are not held out keep their partitions untouched; only held-out rows meet
-    the per-key flags, so the shuffle is about p of the table plus two partial aggregates.
+    The rows are written once, by ``marked_draws``, and stay where they are: only the few users and items
+    without a row outside the hold-out are joined to them.
     """
-    flags = holdout_flags(df, key=key, value=value, p=p, seed=seed, rep=rep, breaks=breaks)
-    kept = flags.where(~F.col("held_out")).withColumn(flag, F.lit(False))
-    checked = cold_start_reasons(flags, user, item)
-    tested = checked.withColumn(flag, F.col("user_seen") & F.col("item_seen")).drop("user_seen", "item_seen")
-    return kept.unionByName(tested).drop("held_out")
+    out = marked_draws(df, [rep], key, value, p, seed, breaks)
+    seen = []
+    for column, name in ((user, "_user_missing"), (item, "_item_missing")):
+        out = out.join(never_kept(out, column).select(column, F.col("missing").alias(name)), column, "left")
+        seen.append(F.when(F.col(column).isNotNull(), F.col(name).isNull()))
+    return out.select(*df.columns, F.when(F.col("held") != 0, seen[0] & seen[1]).otherwise(False).alias(flag))

@@ -9,9 +9,10 @@ import pandas as pd
 import pytest
 
 from reelstat.operators import bias_model as bm
+from reelstat.operators import split
 from reelstat.plans.model import RepeatedHoldouts, fit_and_evaluate
 from reelstat.plans.model_sql import TRAIN
-from reelstat.session import finished, scratch_dir
+from reelstat.session import finished, saved, scratch_dir
 from tests.compare import data_dir, duck
 
 
@@ -71,3 +72,16 @@ def test_curves_of_repeated_draws_equal_single_fits(spark, monkeypatch):
             np.unique(np.quantile(rows["rating"], [0, 0.25, 0.5, 0.75, 1]))[1:-1], rows["rating"])).size())
         curve = curves[curves["rep"] == rep].set_index("lambda")["rmse"]
         assert [curve[x] for x in (0.25, 4.0, 10.0)] == pytest.approx([error(train, test, x) for x in (0.25, 4.0, 10.0)], abs=1e-9)
+
+
+def test_split_writes_no_hashes_of_rows_that_are_clearly_in_or_out(spark, monkeypatch):
+    written = {}
+
+    def noted(df, name):
+        written[name] = saved(df, name)
+        return written[name]
+
+    monkeypatch.setattr(split, "saved", noted)
+    rows = spark.createDataFrame([(i, i % 50, i % 20, 3.0) for i in range(20000)], "row_id long, user_id long, movie_id long, rating double")
+    assert split.split_with_repair(rows).where("is_validation").count() == 2000
+    assert "hashed-rows" not in written and written["marked-rows"].where("_near is not null").count() < 5000
