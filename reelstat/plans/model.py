@@ -190,12 +190,17 @@ class RepeatedHoldouts:
 
     def held(self) -> DataFrame:
         """The held-out rows of every draw: rep, row_id and in_test, false for rows that return to train."""
-        def seen(key: str, missing: str, i: int):
-            return F.when(F.col(key).isNotNull(), F.coalesce(missing, F.lit(0)).bitwiseAND(1 << i) == 0)
+        def bit(name: str):
+            return F.call_function("shiftright", F.coalesce(name, F.lit(0)), F.col("draw")).bitwiseAND(1)
 
-        draws = F.array(*[F.when(F.col("held").bitwiseAND(1 << i) != 0, F.struct(F.lit(r).alias("rep"), "row_id", (
-            seen("user_id", "user_missing", i) & seen("movie_id", "item_missing", i)).alias("in_test"))) for i, r in enumerate(self.reps)])
-        return self.rows.select(F.inline(F.array_compact(draws)))
+        def seen(key: str, missing: str):
+            return F.when(F.col(key).isNotNull(), bit(missing) == 0)
+
+        draws = F.explode(F.array(*[F.lit(i) for i in range(len(self.reps))])).alias("draw")
+        return (self.rows.where("held != 0").select("row_id", "user_id", "movie_id", "held", "user_missing", "item_missing", draws)
+                .where(bit("held") == 1)
+                .select(F.get(F.array(*[F.lit(r) for r in self.reps]), F.col("draw")).alias("rep"), "row_id",
+                        (seen("user_id", "user_missing") & seen("movie_id", "item_missing")).alias("in_test")))
 
     def curves(self) -> DataFrame:
         missing = F.coalesce("user_missing", F.lit(0)).bitwiseOR(F.coalesce("item_missing", F.lit(0)))

@@ -74,6 +74,14 @@ def test_curves_of_repeated_draws_equal_single_fits(spark, monkeypatch):
         assert [curve[x] for x in (0.25, 4.0, 10.0)] == pytest.approx([error(train, test, x) for x in (0.25, 4.0, 10.0)], abs=1e-9)
 
 
+def test_held_rows_are_listed_without_a_function_call_for_every_draw(spark):
+    train = spark.createDataFrame([(i, i % 7, i % 5, float(i % 4), i) for i in range(200)],
+                                  "row_id long, user_id long, movie_id long, rating double, ts long")
+    held = RepeatedHoldouts(train).held()
+    assert "lambda" not in held._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["rep"]: r["count"] for r in held.groupBy("rep").count().collect()}.keys() == set(range(1, 11))
+
+
 def test_split_writes_no_hashes_of_rows_that_are_clearly_in_or_out(spark, monkeypatch):
     written = {}
 
