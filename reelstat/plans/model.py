@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -263,9 +263,9 @@ def fit_and_evaluate_job(spark: SparkSession, ratings: DataFrame, out_dir: str,
     made_with = step("settings", lambda: literal_table(spark, [(seed,)], "seed bigint")).first()["seed"]
     if made_with != seed:
         raise ValueError(f"{out_dir} was made with seed {made_with}, not {seed}")
-    split = step("split", lambda: split_rows(ratings, seed))
-    train = step("train", lambda: _train(split).drop("is_validation"))
-    valid = step("validation", lambda: _validation(split).drop("is_validation"))
+    split = cache(lambda: split_rows(ratings, seed))  # both tables come from the rows that it marked, without a third copy
+    train = step("train", lambda: _train(split()).drop("is_validation"))
+    valid = step("validation", lambda: _validation(split()).drop("is_validation"))
     check_all_seen(train, valid)
     tuned = step("tuned", lambda: tune_frame(train, os.path.join(out_dir, "tuning"), seed))
 

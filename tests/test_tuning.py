@@ -51,6 +51,7 @@ def test_model_job_equals_pandas_and_restarts(spark):
         assert tuned[rep]["best_lambda"] == min(curve, key=curve.get)
         assert tuned[rep]["rmse"] == pytest.approx(min(curve.values()), abs=1e-9)
     assert result["lambda"] == pytest.approx(np.mean([r["best_lambda"] for r in tuned.values()]))
+    assert not os.path.exists(os.path.join(out, "split"))  # no third copy of the rows beside train and validation
     assert fit_and_evaluate(spark, data, out).first() == result
     with pytest.raises(ValueError):
         fit_and_evaluate(spark, data, out, seed=2)
