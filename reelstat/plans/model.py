@@ -24,6 +24,7 @@ SEED = 1
 HOLDOUT_P = 0.1
 REPEATS = 10
 MODEL_COLUMNS = ["row_id", "user_id", "movie_id", "rating", "ts"]
+TUNING_COLUMNS = MODEL_COLUMNS[:-1]  # times take a third of the space of the log and play no part in tuning
 
 
 # -- split ------------------------------------------------------------------------------------
@@ -46,9 +47,9 @@ def cold_start_repair(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("row_id", "user_id", "movie_id", repair_reason().alias("reason")))
 
 
-def split_rows(ratings: DataFrame, seed: int = SEED) -> DataFrame:
+def split_rows(ratings: DataFrame, seed: int = SEED, columns: list[str] = MODEL_COLUMNS) -> DataFrame:
     """Rated rows with ``is_validation`` after the hold-out and the cold-start repair."""
-    return split_with_repair(rated(ratings).select(*MODEL_COLUMNS), p=HOLDOUT_P, seed=seed, rep=0)
+    return split_with_repair(rated(ratings).select(*columns), p=HOLDOUT_P, seed=seed, rep=0)
 
 
 def check_all_seen(train: DataFrame, valid: DataFrame) -> None:
@@ -74,9 +75,9 @@ def split_train_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     return train.withColumn("is_validation", F.lit(False)).unionByName(valid.withColumn("is_validation", F.lit(True)))
 
 
-def model_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
+def model_split(spark: SparkSession, data_dir: str, seed: int = SEED, columns: list[str] = MODEL_COLUMNS) -> DataFrame:
     ratings, _ = load(spark, data_dir)
-    return saved(split_rows(ratings, seed), "split")
+    return saved(split_rows(ratings, seed, columns), "split")
 
 
 def _train(split: DataFrame) -> DataFrame:
@@ -182,7 +183,7 @@ class RepeatedHoldouts:
 
     def __init__(self, train: DataFrame, reps: list[int] | None = None, seed: int = SEED, p: float = HOLDOUT_P):
         self.reps = list(reps or range(1, REPEATS + 1))
-        marked = marked_draws(train.select(*MODEL_COLUMNS), self.reps, p=p, seed=seed)
+        marked = marked_draws(train.select(*TUNING_COLUMNS), self.reps, p=p, seed=seed)
         self.rows = marked
         for key, name in (("user_id", "user"), ("movie_id", "item")):
             few = never_kept(marked, key, bm.ROWS_OF_PART).toDF(key, f"{name}_missing", f"{name}_rows")
@@ -211,7 +212,7 @@ class RepeatedHoldouts:
 
 def repeated_holdouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """(rep, row_id, in_test) for the held-out rows of ten draws inside train."""
-    return RepeatedHoldouts(_train(model_split(spark, data_dir))).held()
+    return RepeatedHoldouts(_train(model_split(spark, data_dir, columns=TUNING_COLUMNS))).held()
 
 
 def rep_curves(train: DataFrame, out_dir: str | None = None, seed: int = SEED) -> DataFrame:
@@ -237,7 +238,7 @@ def tune_frame(train: DataFrame, out_dir: str | None = None, seed: int = SEED) -
 
 def tune_lambda(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best lambda and its hold-out RMSE for each of the ten repeats inside train."""
-    return tune_frame(_train(model_split(spark, data_dir)))
+    return tune_frame(_train(model_split(spark, data_dir, columns=TUNING_COLUMNS)))
 
 
 def summarise_tuning(tuned: DataFrame) -> DataFrame:

@@ -78,7 +78,9 @@ def test_curves_of_repeated_draws_equal_single_fits(spark, monkeypatch):
 def test_held_rows_are_listed_without_a_function_call_for_every_draw(spark):
     train = spark.createDataFrame([(i, i % 7, i % 5, float(i % 4), i) for i in range(200)],
                                   "row_id long, user_id long, movie_id long, rating double, ts long")
-    held = RepeatedHoldouts(train).held()
+    draws = RepeatedHoldouts(train)
+    assert "ts" not in draws.rows.columns  # times are not written for the draws
+    held = draws.held()
     assert "lambda" not in held._jdf.queryExecution().optimizedPlan().toString()
     assert {r["rep"]: r["count"] for r in held.groupBy("rep").count().collect()}.keys() == set(range(1, 11))
 
