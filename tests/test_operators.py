@@ -263,3 +263,25 @@ def test_column_similarities_match_a_matrix_product(spark, monkeypatch):
     assert len(got) == (common > 0).sum() - (norm > 0).sum()
     assert np.allclose(got["similarity"], want[got["c"], got["other"]] / norm[got["c"]] / norm[got["other"]])
     assert (got["n_common"] == common[got["c"], got["other"]]).all()
+
+
+def test_most_similar_columns_leave_no_other_pair_to_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "ROWS_PER_SLICE", 50)
+    monkeypatch.setattr(similarity, "CELLS", 100)  # several tiles for each pair of blocks
+    monkeypatch.setattr(similarity, "PRODUCTS", 30)
+    rng = np.random.default_rng(4)
+    matrix = np.where(rng.random((200, 300)) < 0.03, rng.normal(size=(200, 300)), 0)
+    matrix[0] = rng.normal(size=300)  # a row that all columns share
+    matrix[:, 40:60] = matrix[:, [7]]  # equal columns: ties go to the smaller one
+    r, c = np.nonzero(matrix)
+    entries = spark.createDataFrame([(int(i), int(j), float(matrix[i, j])) for i, j in zip(r, c)], "r long, c long, v double")
+    numbered, pairs = similarity._products(entries, "r", "c", "v", 3)
+    assert pairs.count() <= 3 * 300 * similarity.BLOCKS < 300 * 299
+    got = similarity.most_similar_columns(entries, "r", "c", "v", 3).toPandas().sort_values(["c", "rank"])
+    norm = np.sqrt((matrix ** 2).sum(axis=0))
+    cosine, common = matrix.T @ matrix / np.outer(norm, norm), (matrix != 0).T.astype(int) @ (matrix != 0)
+    np.fill_diagonal(cosine, 0)
+    want = [(i, rank + 1, j, common[i, j]) for i in range(300)
+            for rank, j in enumerate(np.lexsort((np.arange(300), -cosine[i].round(9)))[:3]) if cosine[i, j].round(9) > 0]
+    assert list(got[["c", "rank", "other", "n_common"]].itertuples(index=False, name=None)) == want
+    assert np.allclose(got["similarity"], cosine[got["c"], got["other"]])
