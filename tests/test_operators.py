@@ -18,6 +18,7 @@ from reelstat.operators.quantiles import exact_quantiles
 from reelstat.operators.ranking import global_rank
 from reelstat.operators.bitmaps import count_ids, count_trailing, id_bitmaps, merge_bitmaps, trailing_bitmaps
 from reelstat.operators.split import cold_start_reasons, holdout_flags, split_with_repair
+from reelstat.session import saved_by_task
 from reelstat.sources.lines import classify_movie_lines, classify_rating_lines, valid_movie_rows
 
 Y = [4.0, 3.0, 5.0, 3.0, 4.0, 1.0, 2.5, 5.0]
@@ -285,3 +286,30 @@ def test_most_similar_columns_leave_no_other_pair_to_shuffle(spark, monkeypatch)
             for rank, j in enumerate(np.lexsort((np.arange(300), -cosine[i].round(9)))[:3]) if cosine[i, j].round(9) > 0]
     assert list(got[["c", "rank", "other", "n_common"]].itertuples(index=False, name=None)) == want
     assert np.allclose(got["similarity"], cosine[got["c"], got["other"]])
+
+
+def test_columns_like_those_a_row_likes_are_summed_inside_tasks(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "CELLS", 40)  # several parts of a group
+    rng = np.random.default_rng(5)
+    rated = pd.DataFrame({"r": rng.integers(0, 40, 700), "c": rng.integers(0, 60, 700), "liked": rng.random(700) < 0.5})  # with repeats
+    near = pd.DataFrame([(c, o, rng.choice([0.25, 0.5, 0.7])) for c in range(50) for o in rng.choice(70, 4, replace=False) if o != c],
+                        columns=["c", "other", "similarity"])
+    found = similarity.most_similar_to_liked(spark.createDataFrame(rated), spark.createDataFrame(near), "r", "c", 3)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "similarity" not in plan.split("FlatMapCoGroupsInArrow")[0]
+    scores = rated[rated["liked"]][["r", "c"]].drop_duplicates().merge(near, on="c").groupby(["r", "other"])["similarity"].sum().round(9)
+    scores = scores.drop(list(rated[["r", "c"]].itertuples(index=False, name=None)), errors="ignore").reset_index()
+    scores = scores.sort_values(["r", "similarity", "other"], ascending=[True, False, True])
+    scores["rank"] = scores.groupby("r").cumcount() + 1
+    want = scores[scores["rank"] <= 3][["r", "rank", "other"]]
+    got = found.toPandas().sort_values(["r", "rank"])
+    assert list(got[["r", "rank", "c"]].itertuples(index=False, name=None)) == list(want.itertuples(index=False, name=None))
+
+
+def test_products_of_columns_are_read_not_shuffled(spark, monkeypatch):
+    inputs = []
+    monkeypatch.setattr(similarity, "saved_by_task", lambda parts, *args: inputs.extend(parts) or saved_by_task(parts, *args))
+    entries = spark.createDataFrame([(r, c, float(r + c + 1)) for r in range(6) for c in range(30)], "r long, c long, v double")
+    _, pairs = similarity._products(entries, "r", "c", "v", None)
+    assert len(inputs) == 78 and pairs.count() == 30 * 29  # each pair of blocks has a task of its own
+    assert all("Exchange" not in part._jdf.queryExecution().executedPlan().toString() for part in inputs)
